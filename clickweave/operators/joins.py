@@ -1,0 +1,25 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with at most this many rows is shipped whole to every task.
+# Rows of the user dimension are about 150 bytes, so the bound keeps a
+# broadcast near 150 MB; a larger side goes through a shuffle join instead.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast only when it provably has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. With ``max_rows=None`` the
+    side is returned unmarked and the planner decides from its own statistics
+    (adaptive execution may still turn a small shuffle side into a broadcast).
+    """
+    if max_rows is None:
+        return side
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
