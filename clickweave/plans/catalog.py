@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickweave.plans import events, reports
+from clickweave.plans import behavior, dimension, events, reports
 
 JOBS = {
     "parse_events": events.parse_events,
@@ -29,4 +29,14 @@ JOBS = {
     "topic_partition_stats": reports.topic_partition_stats,
     "user_value_variants": reports.user_value_variants,
     "inactive_users": reports.inactive_users,
+    "conversion_funnel": behavior.conversion_funnel,
+    "device_funnel": behavior.device_funnel,
+    "premium_conversion": behavior.premium_conversion,
+    "sessionize_events": behavior.sessionize_events,
+    "cart_abandonment": behavior.cart_abandonment,
+    "top_pages_daily": behavior.top_pages_daily,
+    "ingest_lag_stats": behavior.ingest_lag_stats,
+    "insert_missing_users": dimension.insert_missing_users,
+    "signup_outcomes": dimension.signup_outcomes,
+    "unknown_user_events": dimension.unknown_user_events,
 }
