@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickweave.plans import behavior, dimension, events, reports
+from clickweave.plans import behavior, dimension, events, metrics, reports
 
 JOBS = {
     "parse_events": events.parse_events,
@@ -39,4 +39,17 @@ JOBS = {
     "insert_missing_users": dimension.insert_missing_users,
     "signup_outcomes": dimension.signup_outcomes,
     "unknown_user_events": dimension.unknown_user_events,
+    "select_series": metrics.select_series,
+    "sample_at_steps": metrics.sample_at_steps,
+    "counter_rate": metrics.counter_rate,
+    "container_cpu_percent": metrics.container_cpu_percent,
+    "container_network_receive": metrics.container_network_receive,
+    "container_network_transmit": metrics.container_network_transmit,
+    "container_memory_rss": metrics.container_memory_rss,
+    "container_memory_cache": metrics.container_memory_cache,
+    "series_summary": metrics.series_summary,
+    "label_values_hosts": metrics.label_values_hosts,
+    "label_values_containers": metrics.label_values_containers,
+    "container_restarts": metrics.container_restarts,
+    "metric_gaps": metrics.metric_gaps,
 }
