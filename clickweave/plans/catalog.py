@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickweave.plans import behavior, dimension, events, metrics, reports
+from clickweave.plans import behavior, dimension, events, metrics, reports, tables
 
 JOBS = {
     "parse_events": events.parse_events,
@@ -52,4 +52,15 @@ JOBS = {
     "label_values_containers": metrics.label_values_containers,
     "container_restarts": metrics.container_restarts,
     "metric_gaps": metrics.metric_gaps,
+    "backfill_ingest": tables.backfill_ingest,
+    "stream_ingest": tables.stream_ingest,
+    "stream_dual_sink": tables.stream_dual_sink,
+    "lakehouse_append": tables.lakehouse_append,
+    "serving_sorted_write": tables.serving_sorted_write,
+    "lakehouse_scan": tables.lakehouse_scan,
+    "compact_serving": tables.compact_serving,
+    "compact_lakehouse": tables.compact_lakehouse,
+    "lakehouse_as_of": tables.lakehouse_as_of,
+    "lakehouse_schema_evolution": tables.lakehouse_schema_evolution,
+    "stream_dimension_refresh": tables.stream_dimension_refresh,
 }
