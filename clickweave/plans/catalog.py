@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickweave.plans import behavior, dimension, events, metrics, reports, tables
+from clickweave.plans import behavior, dimension, events, metrics, reports, streams, tables
 
 JOBS = {
     "parse_events": events.parse_events,
@@ -63,4 +63,12 @@ JOBS = {
     "lakehouse_as_of": tables.lakehouse_as_of,
     "lakehouse_schema_evolution": tables.lakehouse_schema_evolution,
     "stream_dimension_refresh": tables.stream_dimension_refresh,
+    "live_event_counts": streams.live_event_counts,
+    "stream_dedup_events": streams.stream_dedup_events,
+    "streaming_session_windows": streams.streaming_session_windows,
+    "streaming_running_spend": streams.streaming_running_spend,
+    "stream_hourly_revenue": streams.stream_hourly_revenue,
+    "stream_unknown_user_alerts": streams.stream_unknown_user_alerts,
+    "windowed_type_counts_stream": streams.windowed_type_counts_stream,
+    "stream_late_event_audit": streams.stream_late_event_audit,
 }
