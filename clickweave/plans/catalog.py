@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickweave.plans import behavior, dimension, events, metrics, reports, streams, tables
+from clickweave.plans import behavior, dimension, events, metrics, reports, streams, tables, topic
 
 JOBS = {
     "parse_events": events.parse_events,
@@ -71,4 +71,6 @@ JOBS = {
     "stream_unknown_user_alerts": streams.stream_unknown_user_alerts,
     "windowed_type_counts_stream": streams.windowed_type_counts_stream,
     "stream_late_event_audit": streams.stream_late_event_audit,
+    "encode_events": topic.encode_events,
+    "synthesize_events": topic.synthesize_events,
 }

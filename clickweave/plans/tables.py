@@ -20,7 +20,7 @@ from clickweave.schemas import ENRICHED_COLUMNS, USER_COLUMNS
 from clickweave.session import new_work_dir
 from clickweave.sinks.lakehouse import from_stored, lakehouse_append as append_batch, read_stored
 from clickweave.sinks.serving import read_serving, serving_sorted_write as write_sorted
-from clickweave.sources.stream import stored_topic_stream
+from clickweave.sources.stream import json_lines_stream, stored_topic_stream, topic_folder_stream
 from clickweave.sources.tables import load_event_messages, load_user_signups, load_users
 from clickweave.streaming import ingest as I
 
@@ -178,3 +178,49 @@ def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
     day_of = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "batch_id bigint, batch_date date")
     out = spark.read.parquet(out_path).join(F.broadcast(day_of), "batch_id")
     return out.select("partition", "offset", "batch_date", "user_id", "username", "country", "device_type", "is_premium")
+
+
+def resume_ingest(
+    spark: SparkSession,
+    topic_folder: str,
+    users_root: str,
+    work: str,
+    fail_once_after_lakehouse_on_batch: int | None = None,
+    max_files_per_trigger: int = 1,
+) -> DataFrame:
+    """Stream a folder of topic files into ``work`` and resume from the checkpoint after a failure.
+
+    With ``fail_once_after_lakehouse_on_batch`` the serving sink fails once on
+    that batch after the lakehouse was written (a crash between sinks); the
+    stream is then restarted on the same checkpoint until the folder is drained.
+    Returns the lakehouse rows read back.
+    """
+    tables = I.IngestTables.under(work)
+    checkpoint = f"{work}/checkpoint"
+    state = {"failed": False}
+    serving = I.serving_sink(tables)
+
+    def flaky_serving(enriched: DataFrame, batch_id: int) -> None:
+        if batch_id == fail_once_after_lakehouse_on_batch and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError(f"serving sink unavailable for batch {batch_id}")
+        serving(enriched, batch_id)
+
+    sinks = [I.lakehouse_sink(tables), flaky_serving]
+    for _ in range(3):
+        stream = topic_folder_stream(spark, topic_folder, max_files_per_trigger)
+        try:
+            I.run_ingest_stream(spark, stream, tables, checkpoint, _users(spark, users_root), sinks=sinks)
+            break
+        except Exception as err:
+            if "serving sink unavailable" not in str(err):
+                raise
+    return I.read_lakehouse(spark, tables)
+
+
+def file_source_ingest(spark: SparkSession, folder: str, users_root: str, work: str) -> DataFrame:
+    """Ingest the JSON-lines files of ``folder`` that are new since the last run; lakehouse rows back."""
+    tables = I.IngestTables.under(work)
+    stream = json_lines_stream(spark, folder)
+    I.run_ingest_stream(spark, stream, tables, f"{work}/checkpoint", _users(spark, users_root))
+    return I.read_lakehouse(spark, tables)

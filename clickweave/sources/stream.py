@@ -47,3 +47,11 @@ def topic_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return read_event_stream(spark, "parquet", opts, folder)
+
+
+def json_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New text files of a folder as a stream, one JSON event per line in a ``value`` column."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder)

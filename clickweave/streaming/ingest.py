@@ -115,9 +115,9 @@ class BatchWriter:
 
 
 def checkpoint_is_new(spark: SparkSession, checkpoint: str) -> bool:
-    """True when the checkpoint folder holds no committed offsets yet."""
+    """True when the checkpoint folder has planned no batch yet (no offset log entries)."""
     try:
-        return not spark.read.format("binaryFile").load(f"{checkpoint.rstrip('/')}/commits").limit(1).take(1)
+        return not spark.read.format("binaryFile").load(f"{checkpoint.rstrip('/')}/offsets").limit(1).take(1)
     except Exception as err:  # a missing folder is a new checkpoint
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return True
@@ -142,14 +142,18 @@ def start_ingest_stream(
     sinks: list[Sink] | None = None,
     available_now: bool = True,
     on_error: str = "raise",
+    resume: bool = False,
 ):
     """Start the ingestion stream; returns the running StreamingQuery.
 
     With ``available_now`` the query processes what the source holds and
     stops, which suits scheduled catch-up runs; otherwise it keeps running on
-    the default trigger.
+    the default trigger. A new checkpoint on a table that already has rows is
+    refused; ``resume=True`` skips that check for a caller that knows the
+    checkpoint belongs to the table.
     """
-    refuse_new_checkpoint_on_filled_table(spark, checkpoint, tables)
+    if not resume:
+        refuse_new_checkpoint_on_filled_table(spark, checkpoint, tables)
     writer = BatchWriter(load_users, sinks or [lakehouse_sink(tables), serving_sink(tables)], on_error)
     stream = messages.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if available_now:
