@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickweave.plans import behavior, dimension, events, metrics, reports, streams, tables, topic
+from clickweave.plans import behavior, dimension, events, graphs, metrics, reports, sketches, streams, tables, topic
 
 JOBS = {
     "parse_events": events.parse_events,
@@ -73,4 +73,14 @@ JOBS = {
     "stream_late_event_audit": streams.stream_late_event_audit,
     "encode_events": topic.encode_events,
     "synthesize_events": topic.synthesize_events,
+    "approx_distinct_users_daily": sketches.approx_distinct_users_daily,
+    "approx_lag_quantiles": sketches.approx_lag_quantiles,
+    "approx_price_quantiles": sketches.approx_price_quantiles,
+    "approx_top_users": sketches.approx_top_users,
+    "sampled_type_share": sketches.sampled_type_share,
+    "shared_ip_user_groups": graphs.shared_ip_user_groups,
+    "page_transition_rank": graphs.page_transition_rank,
+    "user_behavior_segments": graphs.user_behavior_segments,
+    "checkout_propensity": graphs.checkout_propensity,
+    "hourly_volume_forecast": graphs.hourly_volume_forecast,
 }
