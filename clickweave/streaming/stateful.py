@@ -105,14 +105,25 @@ def stream_dedup_events(messages: DataFrame, dedup_watermark: str | None = None)
     return events.select(*PARSED_FIELDS), "append"
 
 
-def session_windows(messages: DataFrame, gap: str = "30 minutes"):
+def session_windows(messages: DataFrame, gap_seconds: int = 1800):
+    """Per user: each event opens [t, t + gap); overlapping windows merge into one session.
+
+    Spark merges session windows that only touch (one ends where the next
+    starts), so the window is opened one microsecond shorter and the
+    microsecond is added back to the reported end; two events exactly one
+    gap apart then start separate sessions, as half-open windows require.
+    """
     events = parsed_stream(messages, keep=()).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    sessions = events.groupBy("user_id", F.session_window("event_time", gap).alias("s")).agg(
+    shortened = f"{gap_seconds * 1_000_000 - 1} microseconds"
+    sessions = events.groupBy("user_id", F.session_window("event_time", shortened).alias("s")).agg(
         F.count(F.lit(1)).alias("events")
     )
     return (
         sessions.select(
-            "user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "events"
+            "user_id",
+            F.col("s.start").alias("session_start"),
+            (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+            "events",
         ),
         "complete",
     )
