@@ -18,9 +18,22 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    Parsing messages is CPU-bound, and a topic stored in a few large row
+    groups would otherwise be parsed by a few tasks. A large table already
+    yields many more scan tasks than cores and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_event_messages(spark: SparkSession, root: str) -> DataFrame:
     """Stored topic records: key, value, topic, partition, offset, timestamp, timestampType."""
-    return load_table(spark, root, "event_messages")
+    return spread_small_scan(load_table(spark, root, "event_messages"))
 
 
 def load_users(spark: SparkSession, root: str) -> DataFrame:
