@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.timestamps import utc_date
-from clickweave.operators.joins import bounded_broadcast
 from clickweave.operators.lineage import materialize
 from clickweave.schemas import DEFAULT_FUNNEL
 
@@ -53,7 +52,8 @@ def funnel_reach(
     )
     per_step = [reached.select(*keys, F.lit(1).alias("step"))]
     for number, step_type in enumerate(steps[1:], start=2):
-        previous = bounded_broadcast(reached.select("user_id", F.col("reached_at").alias("previous_at")))
+        # One row per user: adaptive execution broadcasts it when its measured size is small.
+        previous = reached.select("user_id", F.col("reached_at").alias("previous_at"))
         candidates = (
             events.where(F.col("event_type") == step_type)
             .join(previous, "user_id")

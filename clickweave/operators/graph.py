@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.operators.joins import bounded_broadcast
 from clickweave.operators.lineage import materialize
 from clickweave.operators.sequence import with_previous
 
@@ -91,7 +90,7 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
     for _ in range(max_rounds):
         dangling = ranks.where(F.col("out_transitions") == 0).agg(F.sum("rank")).first()[0] or 0.0
         flow = (
-            share.join(bounded_broadcast(ranks.select(F.col("page_url").alias("from_page"), "rank")), "from_page")
+            share.join(ranks.select(F.col("page_url").alias("from_page"), "rank"), "from_page")
             .groupBy("to_page")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )

@@ -1,0 +1,42 @@
+"""The serving reports as Spark SQL over the registered ``serving`` view.
+
+These are the same reports as ``clickweave.operators.reports``, for users who
+query the serving table with SQL; Catalyst plans both forms alike.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Per event type: events, distinct users and mean item price.
+EVENT_TYPE_SUMMARY = """
+SELECT event_type, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+       CAST(round(avg(CAST(price AS DECIMAL(38, 8))), 2) AS DOUBLE) AS avg_item_price
+FROM serving GROUP BY event_type ORDER BY total_events DESC
+"""
+
+# Activity of known users by country and device.
+COUNTRY_DEVICE_ACTIVITY = """
+SELECT country, device_type, count(*) AS event_count, count(DISTINCT user_id) AS active_users
+FROM serving WHERE country IS NOT NULL GROUP BY country, device_type ORDER BY event_count DESC
+"""
+
+# Cart additions, checkouts and checkout spend of premium users.
+PREMIUM_USER_SPEND = """
+SELECT username, email,
+       count_if(event_type = 'add_to_cart') AS cart_additions,
+       count_if(event_type = 'checkout') AS checkouts,
+       CAST(round(sum(CASE WHEN event_type = 'checkout' THEN CAST(price AS DECIMAL(38, 8)) END), 2) AS DOUBLE) AS total_spent
+FROM serving WHERE is_premium = 1 GROUP BY username, email ORDER BY total_spent DESC NULLS LAST
+"""
+
+REPORTS = {
+    "event_type_summary": EVENT_TYPE_SUMMARY,
+    "country_device_activity": COUNTRY_DEVICE_ACTIVITY,
+    "premium_user_spend": PREMIUM_USER_SPEND,
+}
+
+
+def run_serving_report(spark: SparkSession, name: str) -> DataFrame:
+    """Run a serving report over the ``serving`` view (see ``sinks.catalog.register_views``)."""
+    return spark.sql(REPORTS[name])

@@ -115,7 +115,7 @@ def _ingest_daily(spark: SparkSession, root: str, name: str, extra_from: int | N
     )
     for batch_id, day in enumerate(I.broker_days(messages)):
         writer = plain if batch_id < extra_from else wide
-        writer(messages.where(utc_date("timestamp") == F.lit(day)), batch_id)
+        writer(messages.where(I.broker_day_filter(day)), batch_id)
     return tables
 
 

@@ -46,6 +46,14 @@ def stored_schema(extra: list[T.StructField] | None = None) -> T.StructType:
     return T.StructType(data + (extra or []) + parts)
 
 
+def enriched_schema(with_batch: bool = False) -> T.StructType:
+    """Schema of enriched rows (the 18 columns), optionally with the batch id."""
+    fields = [T.StructField(c, _ENRICHED_TYPES.get(c, T.StringType())) for c in ENRICHED_COLUMNS]
+    if with_batch:
+        fields.append(T.StructField("batch_id", T.LongType()))
+    return T.StructType(fields)
+
+
 def to_stored(enriched: DataFrame, batch_id: int, extra: tuple[str, ...] = ()) -> DataFrame:
     """Enriched rows in stored form: exact type text, event day and batch id columns."""
     return enriched.select(

@@ -31,8 +31,14 @@ def serving_schema(with_batch: bool = False) -> T.StructType:
 
 
 def sorted_for_serving(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(n, *SERVING_SORT_KEY).sortWithinPartitions(*SERVING_SORT_KEY)
+    """Range-partition on the sort key and sort each partition.
+
+    Without an explicit count the range partitions start at the session's
+    shuffle width and adaptive execution merges neighbouring ones up to the
+    advisory partition size, so file sizes follow the data volume.
+    """
+    ranged = rows.repartitionByRange(partitions, *SERVING_SORT_KEY) if partitions else rows.repartitionByRange(*SERVING_SORT_KEY)
+    return ranged.sortWithinPartitions(*SERVING_SORT_KEY)
 
 
 def serving_sorted_write(accepted: DataFrame, path: str, partitions: int | None = None) -> None:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.timestamps import utc_date
 from clickweave.operators.events import conform_serving, enrich_events, parse_events
+from clickweave.sinks.catalog import ensure_tables
 from clickweave.sinks.lakehouse import from_stored, lakehouse_append, read_stored, table_has_rows
 from clickweave.sinks.serving import read_serving, rejects_append_batch, serving_append_batch
 
@@ -154,6 +155,7 @@ def start_ingest_stream(
     """
     if not resume:
         refuse_new_checkpoint_on_filled_table(spark, checkpoint, tables)
+    ensure_tables(spark, tables)
     writer = BatchWriter(load_users, sinks or [lakehouse_sink(tables), serving_sink(tables)], on_error)
     stream = messages.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if available_now:
@@ -209,10 +211,19 @@ def ingest_by_broker_day(
     for batch_id, day in enumerate(days):
         if before_batch is not None:
             before_batch(batch_id, day)
-        writer(messages.where(utc_date("timestamp") == F.lit(day)), batch_id)
+        writer(messages.where(broker_day_filter(day)), batch_id)
     return days
 
 
+def broker_day_filter(day: dt.date):
+    """Messages whose broker time falls on ``day`` (UTC), as a range Parquet statistics can skip on."""
+    start = dt.datetime.combine(day, dt.time())
+    start_us = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    lo = F.timestamp_micros(F.lit(start_us))
+    hi = F.timestamp_micros(F.lit(start_us + 86_400_000_000))
+    return (F.col("timestamp") >= lo) & (F.col("timestamp") < hi)
+
+
 def read_lakehouse(spark: SparkSession, tables: IngestTables, with_batch: bool = False) -> DataFrame:
     return from_stored(read_stored(spark, tables.lakehouse), with_batch=with_batch)
 

@@ -105,3 +105,23 @@ def test_update_mode_results_merge_on_read(spark, staged, tmp_path):
             c, s = expected.get(f"usr_100{k % 5}", (0, 0.0))
             expected[f"usr_100{k % 5}"] = (c + 1, round(s + k, 2))
     assert got == expected
+
+
+def test_tables_in_catalog_and_sql_reports(spark, staged, tmp_path):
+    from clickweave.operators import reports as R
+    from clickweave.plans.serving_sql import REPORTS, run_serving_report
+    from clickweave.sinks.catalog import ensure_tables, register_views
+
+    folder, total, _ = staged
+    tables = I.IngestTables.under(str(tmp_path / "g"))
+    ensure_tables(spark, tables)
+    ensure_tables(spark, tables)
+    assert I.read_lakehouse(spark, tables).count() == 0
+    I.backfill(spark.read.parquet(folder), tables, lambda: users(spark, GOLDEN_USERS))
+    ensure_tables(spark, tables, database="shop_test")
+    assert spark.table("shop_test.lakehouse").count() == total
+    register_views(spark, tables)
+    serving = I.read_serving_table(spark, tables)
+    for name in REPORTS:
+        expected = sorted(map(tuple, getattr(R, name)(serving).collect()), key=str)
+        assert sorted(map(tuple, run_serving_report(spark, name).collect()), key=str) == expected
