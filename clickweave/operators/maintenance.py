@@ -36,14 +36,20 @@ def compact_serving(spark: SparkSession, source: str, target: str, rows_per_file
     return n
 
 
-def compact_lakehouse(spark: SparkSession, source: str, target: str, rows_per_file: int = 1_000_000) -> None:
+def compact_lakehouse(
+    spark: SparkSession, source: str, target: str, rows_per_file: int = 1_000_000, up_to_batch: int | None = None
+) -> None:
     """Rewrite the lakehouse into at most ceil(rows / rows_per_file) files per (day, type) partition.
 
     ``batch_id`` becomes a data column, so as-of reads still work. Each
     partition's rows are spread over that many hash buckets, so a dominant
-    partition is written by several tasks rather than one.
+    partition is written by several tasks rather than one. With
+    ``up_to_batch`` only committed batches up to that id are compacted, while
+    ingestion keeps appending later ones to ``source``.
     """
     stored = read_stored(spark, source)
+    if up_to_batch is not None:
+        stored = as_of_batch(stored, up_to_batch)
     sizes = stored.groupBy("event_date", TYPE_TEXT).agg(F.count(F.lit(1)).alias("_rows"))
     sizes = sizes.withColumn("_files", F.greatest(F.ceil(F.col("_rows") / F.lit(rows_per_file)), F.lit(1)))
     small = bounded_broadcast(sizes.select(F.col("event_date").alias("_d"), F.col(TYPE_TEXT).alias("_t"), "_files"))
@@ -65,3 +71,11 @@ def files_per_partition(stored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct(F.col("_metadata.file_path")).alias("file_count"),
     )
+
+
+def read_compacted(spark: SparkSession, compacted: str, live: str, up_to_batch: int) -> DataFrame:
+    """The lakehouse after compaction: batches up to ``up_to_batch`` from the compacted folder,
+    later ones from the live folder, in stored form."""
+    old = as_of_batch(read_stored(spark, compacted), up_to_batch)
+    new = read_stored(spark, live).where(F.col("batch_id") > F.lit(up_to_batch))
+    return old.unionByName(new)

@@ -9,7 +9,6 @@ by one task, and no value-to-count map grows with the data.
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -66,7 +65,3 @@ def exact_quantiles(
     )
     return out.withColumnRenamed("_n", "count")
 
-
-def nearest_rank(q: float, n: int) -> int:
-    """1-based nearest rank of quantile ``q`` among ``n`` sorted values."""
-    return max(1, math.ceil(q * n))

@@ -77,7 +77,3 @@ def serving_rejects(spark: SparkSession, root: str, *, processed_at: dt.datetime
 def with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", utc_date("event_time"))
 
-
-def count_rows(df: DataFrame, label: str, name: str = "table_name") -> DataFrame:
-    """A one-row frame (label, row_count) computed by a distributed count."""
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias(name), "row_count")

@@ -125,3 +125,22 @@ def test_tables_in_catalog_and_sql_reports(spark, staged, tmp_path):
     for name in REPORTS:
         expected = sorted(map(tuple, getattr(R, name)(serving).collect()), key=str)
         assert sorted(map(tuple, run_serving_report(spark, name).collect()), key=str) == expected
+
+
+def test_compaction_keeps_rows_and_as_of_reads(spark, staged, tmp_path):
+    from clickweave.operators import maintenance as MT
+    from clickweave.sinks.lakehouse import read_stored
+
+    folder, total, root = staged
+    work = str(tmp_path / "h")
+    resume_ingest(spark, folder, root, work)
+    live = I.IngestTables.under(work).lakehouse
+    MT.compact_lakehouse(spark, live, f"{work}/compacted", rows_per_file=10, up_to_batch=1)
+    merged = MT.read_compacted(spark, f"{work}/compacted", live, 1)
+    cols = [c for c in merged.columns if c != "event_type"]
+    before = read_stored(spark, live)
+    assert sorted(map(tuple, merged.select(cols).collect()), key=str) == sorted(map(tuple, before.select(cols).collect()), key=str)
+    files = MT.files_per_partition(read_stored(spark, f"{work}/compacted")).collect()
+    assert all(r.file_count <= -(-r.row_count // 10) for r in files)
+    for n in range(4):
+        assert MT.as_of_batch(merged, n).count() == MT.as_of_batch(before, n).count()
