@@ -18,8 +18,21 @@ def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.name.startswith("_"))
 
 
+INSTANTS_HEADER = "-- instants:"
+
+
 def reference_sql(name: str) -> str:
-    """Complete DuckDB statement for ``name``: the shared views, then the query body."""
+    """Complete DuckDB statement for ``name``: the shared views, then the query body.
+
+    A body whose first line is ``-- instants: a, b`` returns those columns as
+    instants; they are given as UTC timestamps without a zone, as Spark
+    returns them.
+    """
     views = (SQL_DIR / VIEWS_FILE).read_text()
     body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
-    return f"{views}\nSELECT * FROM (\n{body}\n) AS result"
+    first = body.splitlines()[0]
+    select = "*"
+    if first.startswith(INSTANTS_HEADER):
+        cols = [c.strip() for c in first[len(INSTANTS_HEADER):].split(",") if c.strip()]
+        select = "* REPLACE (" + ", ".join(f"timezone('UTC', \"{c}\") AS \"{c}\"" for c in cols) + ")"
+    return f"{views}\nSELECT {select} FROM (\n{body}\n) AS result"

@@ -1,3 +1,4 @@
+-- instants: step_time
 WITH rng AS (SELECT max(ts) AS e, max(ts) - INTERVAL 6 HOUR AS s FROM metric_samples),
 steps AS (SELECT unnest(generate_series(
               make_timestamptz(CAST(ceil(epoch_us((SELECT s FROM rng)) / 60000000.0) * 60000000 AS BIGINT)),

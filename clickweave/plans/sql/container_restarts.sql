@@ -1,3 +1,4 @@
+-- instants: last_start
 WITH k AS (SELECT coalesce(labels['instance'], '') AS instance, labels['name'] AS name, metric, ts, max(value) AS v
            FROM metric_samples WHERE coalesce(labels['name'], '') <> '' AND CAST(value AS VARCHAR) NOT IN ('nan', '-nan')
              AND metric IN ('container_start_time_seconds', 'container_cpu_usage_seconds_total')

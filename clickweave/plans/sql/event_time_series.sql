@@ -1,3 +1,4 @@
+-- instants: window_start, window_end
 SELECT time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
        time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 1 HOUR AS window_end,
        event_type, count(*) AS events, count(DISTINCT user_id) AS users

@@ -1,3 +1,4 @@
+-- instants: first_ts, last_ts
 WITH k AS (SELECT metric || '{' || array_to_string(list_transform(list_sort(map_entries(labels)), lambda x: x.key || '="' || x.value || '"'), ',') || '}' AS series, ts, value FROM metric_samples),
 p AS (SELECT series, ts, count(*) AS rows, count(*) FILTER (WHERE CAST(value AS VARCHAR) IN ('nan', '-nan')) AS nan_rows FROM k GROUP BY series, ts),
 g AS (SELECT *, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY series ORDER BY ts))) / 1e6 AS gap FROM p)

@@ -1,3 +1,4 @@
+-- instants: session_start, session_end
 WITH e AS (
     SELECT user_id, event_time,
            CASE WHEN lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) IS NULL

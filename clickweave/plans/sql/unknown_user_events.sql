@@ -1,3 +1,4 @@
+-- instants: first_seen, last_seen
 WITH v AS (SELECT DISTINCT user_id FROM user_signups
            WHERE user_id IS NOT NULL AND username IS NOT NULL AND email IS NOT NULL AND country IS NOT NULL
              AND city IS NOT NULL AND device_type IS NOT NULL)

@@ -1,3 +1,4 @@
+-- instants: first_seen, last_seen
 SELECT user_id, bool_or(country IS NOT NULL) AS known, min(event_time) AS first_seen, max(event_time) AS last_seen,
        count(*) AS events, count(DISTINCT session_id) AS sessions,
        CAST(count(*) FILTER (WHERE event_type = 'page_view') AS BIGINT) AS page_views,
