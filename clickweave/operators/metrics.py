@@ -266,3 +266,37 @@ def metric_gaps(samples: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.coalesce(F.max(gap), F.lit(0.0)).alias("longest_gap_seconds"),
     )
+
+
+# Display names the container info panel gives its columns (output column -> panel title).
+UPTIME_DISPLAY_NAMES = {
+    "running": "Running",
+    "label": "Label",
+    "working_dir": "Working dir",
+    "service": "Service",
+    "registry_image": "Registry Image",
+    "instance": "Instance",
+    "name": "Name",
+}
+
+
+def container_uptime(samples: DataFrame, at: dt.datetime, lookback_seconds: int = LOOKBACK_SECONDS,
+                     host: str = ".*", container: str = ".*") -> DataFrame:
+    """Days each container has been running at instant ``at``, with its descriptive labels.
+
+    The start time of each start-time series is its latest sample in
+    [at - lookback, at]; a stale marker there means the container is gone.
+    """
+    window = TimeRange(at - dt.timedelta(seconds=lookback_seconds), at)
+    selected = select_series(samples, "container_start_time_seconds", window, host, container)
+    latest = selected.groupBy("metric", "labels").agg(F.max_by("value", F.struct("ts", "value")).alias("start"))
+    at_seconds = _micros(at) / 1e6
+    return latest.where(~F.isnan("start")).select(
+        label("instance").alias("instance"),
+        label("name").alias("name"),
+        F.col("labels")["image"].alias("registry_image"),
+        F.col("labels")["container_label_com_docker_compose_project"].alias("label"),
+        F.col("labels")["container_label_com_docker_compose_project_working_dir"].alias("working_dir"),
+        F.col("labels")["container_label_com_docker_compose_service"].alias("service"),
+        ((F.lit(at_seconds) - F.col("start")) / F.lit(86400.0)).alias("running"),
+    )

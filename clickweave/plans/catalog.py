@@ -83,4 +83,5 @@ JOBS = {
     "user_behavior_segments": graphs.user_behavior_segments,
     "checkout_propensity": graphs.checkout_propensity,
     "hourly_volume_forecast": graphs.hourly_volume_forecast,
+    "container_uptime": metrics.container_uptime,
 }

@@ -139,3 +139,12 @@ def container_restarts(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_gaps(spark: SparkSession, root: str) -> DataFrame:
     return M.metric_gaps(load_metric_samples(spark, root))
+
+
+def container_uptime(
+    spark: SparkSession, root: str, at: dt.datetime | None = None, host: str = ".*", container: str = ".*"
+) -> DataFrame:
+    """Uptime in days of each container at ``at`` (default: the latest stored sample time)."""
+    samples = load_metric_samples(spark, root)
+    instant = at or M.default_range(samples).end
+    return M.container_uptime(samples, instant, host=host, container=container)
