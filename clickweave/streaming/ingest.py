@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.timestamps import utc_date
 from clickweave.operators.events import conform_serving, enrich_events, parse_events
 from clickweave.sinks.catalog import ensure_tables
+from clickweave.sources.tables import spread_small_scan
 from clickweave.sinks.lakehouse import from_stored, lakehouse_append, read_stored, table_has_rows
 from clickweave.sinks.serving import read_serving, rejects_append_batch, serving_append_batch
 
@@ -92,7 +93,7 @@ class BatchWriter:
     failures: list[str] = field(default_factory=list)
 
     def enrich(self, messages: DataFrame, processed_at: dt.datetime) -> DataFrame:
-        events = parse_events(messages, keep=self.keep)
+        events = parse_events(spread_small_scan(messages), keep=self.keep)
         return enrich_events(events, self.load_users(), processed_at=processed_at, carry=self.keep + self.extra)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
@@ -185,7 +186,7 @@ def backfill(
     """
     spark = messages.sparkSession
     processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    enriched = enrich_events(parse_events(messages, keep=()), load_users(), processed_at=processed_at)
+    enriched = enrich_events(parse_events(spread_small_scan(messages), keep=()), load_users(), processed_at=processed_at)
     lakehouse_append(enriched, tables.lakehouse, batch_id)
     stored = from_stored(read_stored(spark, tables.lakehouse).where(F.col("batch_id") == batch_id))
     serving_sink(tables)(stored.drop("event_date"), batch_id)
