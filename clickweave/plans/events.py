@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import events as E
 from clickweave.plans import serving as S
+from clickweave.session import new_work_dir
 from clickweave.sources.tables import load_event_messages
 
 
@@ -23,7 +24,10 @@ def conform_serving(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
-    return E.quarantine_bad_events(load_event_messages(spark, root))
+    """Write the messages the serving table cannot hold to a quarantine table; read it back."""
+    path = f"{new_work_dir(spark, 'quarantine')}/quarantine"
+    E.quarantine_bad_events(load_event_messages(spark, root)).write.parquet(path)
+    return spark.read.schema("partition int, offset bigint, reason string, value string").parquet(path)
 
 
 def dedup_replayed_events(spark: SparkSession, root: str) -> DataFrame:

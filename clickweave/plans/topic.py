@@ -14,9 +14,15 @@ from clickweave.sinks.topic import write_messages
 from clickweave.sources.tables import load_event_messages, load_users
 
 
-def encode_events(spark: SparkSession, root: str) -> DataFrame:
-    """Every parsed event as a (key, value) topic message."""
-    return encode(S.parsed(spark, root, keep=()))
+def encode_events(spark: SparkSession, root: str, publish_to: str | None = None) -> DataFrame:
+    """Every parsed event as a (key, value) topic message, published as records to a folder.
+
+    The records are written as Parquet (key and value bytes, as a topic holds
+    them) under ``publish_to`` or a fresh folder, and read back.
+    """
+    folder = publish_to or f"{new_work_dir(spark, 'encoded-topic')}/messages"
+    encode(S.parsed(spark, root, keep=())).write.mode("errorifexists").parquet(folder)
+    return spark.read.schema("key binary, value binary").parquet(folder)
 
 
 def synthesize_events(

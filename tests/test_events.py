@@ -146,3 +146,30 @@ def test_lakehouse_keeps_empty_and_padded_types(spark, tmp_path):
     lakehouse_append(enriched, str(tmp_path / "lake"), 0)
     back = sorted((r.event_type is None, r.event_type) for r in from_stored(read_stored(spark, str(tmp_path / "lake"))).collect())
     assert back == [(False, ""), (False, " page_view"), (False, "PAGE_VIEW"), (True, None)]
+
+
+def test_applying_signups_twice_adds_nothing(spark, tmp_path):
+    import datetime as dt
+
+    from clickweave.plans.dimension import apply_signups
+    from clickweave.schemas import USER_COLUMNS, USERS_SCHEMA
+
+    path = str(tmp_path / "users")
+    users(spark, GOLDEN_USERS).select(*USER_COLUMNS).write.parquet(path)
+    t = dt.datetime(2026, 1, 1)
+    # Made-up sign-up requests for the test: one existing user, one new user twice, one copy, one invalid.
+    rows = [
+        (1, "usr_1001", "x", "x@example.com", "Iran", "Tehran", "Mobile", None, None, t),
+        (2, "usr_2000", "n1", "n1@example.com", "Peru", "Lima", "Tablet", None, None, t + dt.timedelta(hours=2)),
+        (3, "usr_2000", "n2", "n2@example.com", "Peru", "Lima", "Tablet", None, True, t + dt.timedelta(hours=1)),
+        (3, "usr_2000", "n2", "n2@example.com", "Peru", "Lima", "Tablet", None, True, t + dt.timedelta(hours=1)),
+        (4, "usr_3000", None, "z@example.com", "Peru", "Lima", "Tablet", None, None, t),
+    ]
+    schema = "request_id bigint, user_id string, username string, email string, country string, city string, " \
+             "device_type string, signup_timestamp timestamp, is_premium boolean, submitted_at timestamp"
+    signups = spark.createDataFrame(rows, schema)
+    assert apply_signups(spark, path, signups) == 1
+    assert apply_signups(spark, path, signups) == 0
+    table = {r.user_id: r for r in spark.read.schema(USERS_SCHEMA).parquet(path).collect()}
+    assert len(table) == 5 and table["usr_2000"].username == "n2" and table["usr_2000"].is_premium is True
+    assert table["usr_1001"].username == "u1" and table["usr_2000"].signup_timestamp is not None
