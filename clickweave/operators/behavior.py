@@ -114,22 +114,27 @@ def sessionize_events(
 ) -> DataFrame:
     """Sessions per user, split where consecutive events are more than ``gap_seconds`` apart.
 
-    Events are windowed per (user, time bucket); each bucket's first event
-    looks at the previous bucket's last event through a per-bucket table, and
-    session numbers are offset by the session starts of earlier buckets.
+    Events are windowed per (user, time bucket): a gap inside the bucket
+    starts a new local session, and events fold into local sessions without
+    another shuffle. A per-bucket table (one row per user and bucket) decides
+    whether each bucket's first local session continues the previous bucket's
+    last one and how many sessions started before it; local sessions are then
+    renumbered and merged across bucket edges.
     """
     gap_us = gap_seconds * MICROS
     events = serving_once.select("user_id", "event_time").withColumn(
         "bucket", _bucket(F.col("event_time"), bucket_seconds * MICROS)
     )
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("event_time")
-    events = events.withColumn("prev_time", F.lag("event_time").over(in_bucket))
-    gap = F.unix_micros("event_time") - F.unix_micros("prev_time")
-    events = events.withColumn("inner_start", (F.col("prev_time").isNotNull() & (gap > gap_us)).cast("int"))
-    buckets = events.groupBy("user_id", "bucket").agg(
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-        F.sum("inner_start").alias("inner_starts"),
+    prev_time = F.lag("event_time").over(in_bucket)
+    flagged = events.withColumn(
+        "inner_start", (prev_time.isNotNull() & ((F.unix_micros("event_time") - F.unix_micros(prev_time)) > gap_us)).cast("int")
+    ).withColumn("local", F.sum("inner_start").over(in_bucket))
+    local = flagged.groupBy("user_id", "bucket", "local").agg(
+        F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.count(F.lit(1)).alias("events")
+    )
+    buckets = local.groupBy("user_id", "bucket").agg(
+        F.min("start").alias("first_time"), F.max("end").alias("last_time"), F.max("local").alias("inner_starts")
     )
     by_bucket = Window.partitionBy("user_id").orderBy("bucket")
     prev_last = F.lag("last_time").over(by_bucket)
@@ -137,20 +142,21 @@ def sessionize_events(
         "first_starts",
         (prev_last.isNull() | ((F.unix_micros("first_time") - F.unix_micros(prev_last)) > gap_us)).cast("int"),
     )
-    buckets = buckets.withColumn("starts", F.col("inner_starts") + F.col("first_starts"))
     buckets = buckets.withColumn(
         "offset",
-        F.coalesce(F.sum("starts").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        F.coalesce(
+            F.sum(F.col("inner_starts") + F.col("first_starts")).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
     )
-    joined = events.join(buckets.select("user_id", "bucket", "first_starts", "offset"), ["user_id", "bucket"])
-    start_flag = F.when(F.col("prev_time").isNull(), F.col("first_starts")).otherwise(F.col("inner_start"))
-    numbered = joined.withColumn("flag", start_flag).withColumn(
-        "session_number", (F.col("offset") + F.sum("flag").over(in_bucket)).cast("int")
+    numbered = local.join(buckets.select("user_id", "bucket", "first_starts", "offset"), ["user_id", "bucket"])
+    numbered = numbered.withColumn(
+        "session_number", (F.col("offset") + F.col("first_starts") + F.col("local")).cast("int")
     )
     return numbered.groupBy("user_id", "session_number").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("events").alias("events"),
     ).select("user_id", "session_start", "session_end", "events", "session_number")
 
 
