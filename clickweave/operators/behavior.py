@@ -110,7 +110,7 @@ def _bucket(ts: Column, bucket_us: int) -> Column:
 
 
 def sessionize_events(
-    serving_once: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = DAY_SECONDS
+    serving_once: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600
 ) -> DataFrame:
     """Sessions per user, split where consecutive events are more than ``gap_seconds`` apart.
 
@@ -160,37 +160,39 @@ def sessionize_events(
     ).select("user_id", "session_start", "session_end", "events", "session_number")
 
 
-def cart_abandonment(serving_once: DataFrame, window_seconds: int = DAY_SECONDS) -> DataFrame:
+def cart_abandonment(serving_once: DataFrame, window_seconds: int = DAY_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
     """Per UTC day of cart events: carts, carts with no checkout of the user within the window after.
 
     A cart at t is saved by a checkout of the same user at a time in (t, t + window].
-    Carts and checkouts meet in (user, bucket) partitions with buckets at least
-    as wide as the window; each checkout is also placed in the bucket before
-    its own, so every cart sees all checkouts that can save it.
+    Only the first checkout after t matters. Carts and checkouts are windowed
+    per (user, time bucket) to find the next checkout inside the bucket; a
+    per-bucket table gives the first checkout of the nearest later bucket that
+    has one, for carts with no later checkout in their own bucket. The bucket
+    width only spreads the work; any width gives the same answer.
     """
-    bucket_us = max(window_seconds, DAY_SECONDS) * MICROS
+    bucket_us = bucket_seconds * MICROS
     window_us = window_seconds * MICROS
-    carts = serving_once.where(F.col("event_type") == "add_to_cart").select(
-        "user_id", F.col("event_time").alias("t"), F.lit(1).alias("kind")
+    both = serving_once.where(F.col("event_type").isin("add_to_cart", "checkout")).select(
+        "user_id",
+        F.col("event_time").alias("t"),
+        F.when(F.col("event_type") == "add_to_cart", 1).otherwise(0).alias("kind"),
     ).withColumn("bucket", _bucket(F.col("t"), bucket_us))
-    checkouts = serving_once.where(F.col("event_type") == "checkout").select(
-        "user_id", F.col("event_time").alias("t"), F.lit(0).alias("kind")
-    )
-    own = _bucket(F.col("t"), bucket_us)
-    checkouts = checkouts.withColumn("bucket", F.explode(F.array(own, own - 1)))
-    both = carts.unionByName(checkouts)
     # Descending time: the preceding rows of a cart are the later events; a
     # checkout at the cart's own time sorts after it and is not counted.
     later = Window.partitionBy("user_id", "bucket").orderBy(F.desc("t"), F.desc("kind")).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    nxt = F.min(F.when(F.col("kind") == 0, F.col("t"))).over(later)
-    marked = both.withColumn("next_checkout", nxt).where(F.col("kind") == 1)
-    saved = F.col("next_checkout").isNotNull() & (
-        (F.unix_micros("next_checkout") - F.unix_micros("t")) <= window_us
+    marked = both.withColumn("next_in_bucket", F.min(F.when(F.col("kind") == 0, F.col("t"))).over(later))
+    firsts = both.groupBy("user_id", "bucket").agg(F.min(F.when(F.col("kind") == 0, F.col("t"))).alias("first_checkout"))
+    later_buckets = Window.partitionBy("user_id").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = firsts.withColumn("next_bucket_checkout", F.last("first_checkout", ignorenulls=True).over(later_buckets))
+    carts = marked.where(F.col("kind") == 1).join(
+        firsts.select("user_id", "bucket", "next_bucket_checkout"), ["user_id", "bucket"]
     )
+    nxt = F.coalesce(F.col("next_in_bucket"), F.col("next_bucket_checkout"))
+    saved = nxt.isNotNull() & ((F.unix_micros(nxt) - F.unix_micros("t")) <= window_us)
     return (
-        marked.groupBy(utc_date("t").alias("event_date"))
+        carts.groupBy(utc_date("t").alias("event_date"))
         .agg(F.count(F.lit(1)).alias("carts"), F.count_if(~saved).alias("abandoned"))
         .withColumn("abandonment_rate", F.col("abandoned") / F.col("carts"))
     )

@@ -61,7 +61,8 @@ def test_sessionize_matches_brute_force(spark, random_events):
 def test_cart_abandonment_matches_brute_force(spark, random_events):
     df = _events(spark, random_events)
     window = 6 * 3600
-    got = {r.event_date: (r.carts, r.abandoned) for r in B.cart_abandonment(df, window).collect()}
+    got = {r.event_date: (r.carts, r.abandoned) for r in B.cart_abandonment(df, window, bucket_seconds=1800).collect()}
+    assert got == {r.event_date: (r.carts, r.abandoned) for r in B.cart_abandonment(df, window, bucket_seconds=86400 * 5).collect()}
     expected = {}
     for u, t_type, t, *_ in random_events:
         if t_type != "add_to_cart":
