@@ -7,6 +7,7 @@ shared ``spark.checkpoint.dir``), then returns what it stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +123,7 @@ def _ingest_daily(spark: SparkSession, root: str, name: str, extra_from: int | N
 def compact_serving(spark: SparkSession, root: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Compact a serving table left by a day-by-day replay; readers switch to the new folder."""
     tables = _ingest_daily(spark, root, "compact-serving")
-    view = f"serving_{new_work_dir(spark, 'view').rsplit('-', 1)[-1]}"
+    view = f"serving_{uuid.uuid4().hex[:12]}"
     MT.publish_table(spark, view, tables.serving, ENRICHED_COLUMNS)
     target = f"{tables.serving}-compacted"
     MT.compact_serving(spark, tables.serving, target, rows_per_file)
