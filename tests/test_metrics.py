@@ -47,3 +47,37 @@ def test_sample_at_steps_lookback_and_stale_marker(spark):
     # 900's latest sample is the stale marker at 610, so no row.
     # b: 300 -> 7 (the doubled sample at 30 counts once); 0 has no sample at or before it.
     assert got == [("a", 0, 1.0), ("a", 300, 2.0), ("b", 300, 7.0)]
+
+
+def test_select_series_full_match_missing_labels_and_range(spark):
+    rows = [
+        ("m", {"instance": "host-1:9100", "name": "api-0"}, EPOCH + dt.timedelta(seconds=10), 1.0),
+        ("m", {"instance": "host-1:9100", "name": "api-01"}, EPOCH + dt.timedelta(seconds=10), 2.0),
+        ("m", {"instance": "host-1:9100"}, EPOCH + dt.timedelta(seconds=10), 3.0),  # host-level: no name
+        ("m", {"instance": "xhost-1:9100", "name": "api-0"}, EPOCH + dt.timedelta(seconds=10), 4.0),
+        ("m", {"instance": "host-1:9100", "name": "api-0"}, EPOCH + dt.timedelta(seconds=400), 5.0),
+        ("other", {"instance": "host-1:9100", "name": "api-0"}, EPOCH + dt.timedelta(seconds=10), 6.0),
+    ]
+    df = spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, value double")
+    rng = M.TimeRange(EPOCH, EPOCH + dt.timedelta(seconds=300))
+    got = sorted(r.value for r in M.select_series(df, "m", rng, host="host-.*", container="api-0").collect())
+    assert got == [1.0]
+    everything = sorted(r.value for r in M.select_series(df, "m", rng).collect())
+    assert everything == [1.0, 2.0, 4.0]
+
+
+def test_metric_gaps_and_restarts(spark):
+    rows = []
+    for name, points in {"a": [(0, 1.0), (10, 1.0), (10, 1.0), (40, math.nan)]}.items():
+        for s, v in points:
+            rows.append(("container_start_time_seconds", {"name": name, "instance": "h"}, EPOCH + dt.timedelta(seconds=s), v))
+    rows += [("container_start_time_seconds", {"name": "a", "instance": "h"}, EPOCH + dt.timedelta(seconds=50), 50.0)]
+    rows += [("container_cpu_usage_seconds_total", {"name": "a", "instance": "h"}, EPOCH + dt.timedelta(seconds=s), v)
+             for s, v in [(0, 5.0), (10, 6.0), (20, 0.5), (30, 1.0)]]
+    df = spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, value double")
+    gaps = {r.series.split("{")[0]: r for r in M.metric_gaps(df).collect()}
+    start = gaps["container_start_time_seconds"]
+    assert (start.samples, start.duplicates, start.stale, start.longest_gap_seconds) == (4, 1, 1, 30.0)
+    restarts = M.container_restarts(df).collect()
+    assert [(r.name, r.restarts, r.cpu_resets) for r in restarts] == [("a", 1, 1)]
+    assert restarts[0].last_start == dt.datetime(1970, 1, 1, 0, 0, 50)

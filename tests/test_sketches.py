@@ -113,3 +113,15 @@ def test_propensity_scores_are_probabilities(spark):
     assert sum(buyers) / len(buyers) > sum(others) / len(others)
     segments = MD.user_behavior_segments(df, k=3).collect()
     assert len(segments) == 120 and {r.segment for r in segments} <= {0, 1, 2}
+
+
+def test_synthesized_messages_parse_back(spark):
+    from pyspark.sql import functions as F
+
+    from clickweave.operators.events import parse_events
+    from clickweave.sinks.topic import encode_events
+
+    events = synthesize_events(spark, users(spark, GOLDEN_USERS), 500, seed=8, start=T0)
+    messages = encode_events(events).withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0))
+    back = parse_events(messages, keep=())
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, events.collect()))
