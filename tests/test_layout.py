@@ -50,3 +50,26 @@ def test_lakehouse_range_scan_prunes_day_partitions(spark, data_dir, tmp_path):
     expected = S.enriched(spark, root).where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end))).count()
     assert scan.count() == expected
     assert scan_lakehouse(spark, path).count() == S.enriched(spark, root).count()
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+def test_enrichment_broadcasts_a_small_dimension(spark, data_dir):
+    plan = _plan(S.enriched(spark, str(data_dir / "sf0.001")))
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+
+
+def test_core_reports_run_without_python(spark, data_dir):
+    from clickweave.plans.catalog import JOBS
+
+    root = str(data_dir / "sf0.001")
+    for name in ["event_type_summary", "country_device_activity", "premium_user_spend", "daily_active_users",
+                 "session_summary", "dedup_replayed_events", "late_event_report", "referrer_domain_breakdown"]:
+        plan = _plan(JOBS[name](spark, root))
+        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
+    assert "ArrowEvalPython" in _plan(JOBS["search_term_counts"](spark, root))
