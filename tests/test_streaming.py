@@ -144,3 +144,14 @@ def test_compaction_keeps_rows_and_as_of_reads(spark, staged, tmp_path):
     assert all(r.file_count <= -(-r.row_count // 10) for r in files)
     for n in range(4):
         assert MT.as_of_batch(merged, n).count() == MT.as_of_batch(before, n).count()
+
+
+def test_stream_equals_batch_for_any_file_split(spark, staged, tmp_path):
+    folder, total, root = staged
+    streamed = resume_ingest(spark, folder, root, str(tmp_path / "s"), max_files_per_trigger=3)
+    tables = I.IngestTables.under(str(tmp_path / "bf"))
+    I.backfill(spark.read.parquet(folder), tables, lambda: users(spark, GOLDEN_USERS))
+    batch = I.read_lakehouse(spark, tables)
+    cols = [c for c in batch.columns if c != "processed_at"]
+    assert streamed.count() == batch.count() == total
+    assert sorted(map(tuple, streamed.select(cols).collect()), key=str) == sorted(map(tuple, batch.select(cols).collect()), key=str)
