@@ -84,4 +84,5 @@ JOBS = {
     "checkout_propensity": graphs.checkout_propensity,
     "hourly_volume_forecast": graphs.hourly_volume_forecast,
     "container_uptime": metrics.container_uptime,
+    "publish_synthetic_events": topic.publish_synthetic_events,
 }

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickweave.operators.events import parse_events
 from clickweave.operators.synth import synthesize_events as synthesize
 from clickweave.plans import serving as S
 from clickweave.session import new_work_dir
@@ -46,8 +48,10 @@ def synthesize_events(
     return events
 
 
-def publish_synthetic_events(spark: SparkSession, root: str) -> str:
-    """Synthesize events and write them as topic messages into a fresh folder; returns the folder."""
+def publish_synthetic_events(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Synthesize as many events as the stored topic holds, publish them as JSON-lines messages
+    into a fresh folder, and parse the published lines back into event fields."""
     folder = f"{new_work_dir(spark, 'synthetic-topic')}/messages"
-    synthesize_events(spark, root, publish_to=folder)
-    return folder
+    synthesize_events(spark, root, seed=seed, publish_to=folder)
+    lines = spark.read.text(folder).withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0).cast("bigint"))
+    return parse_events(lines, keep=())
