@@ -21,30 +21,36 @@ def conversion_funnel(
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
 ) -> DataFrame:
+    """Users reaching each step of an ordered funnel within an optional time range."""
     return B.conversion_funnel(S.serving(spark, root), steps, start, end)
 
 
 def device_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """The default funnel per device type of the user (unknown users form a null group)."""
     return B.grouped_funnel(S.serving(spark, root), "device_type").select(
         "device_type", "step", "event_type", "users", "conversion"
     )
 
 
 def premium_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """The default funnel per premium flag: 1, 0 and null (unknown users or no flag)."""
     return B.grouped_funnel(S.serving(spark, root), "is_premium").select(
         "is_premium", "step", "event_type", "users", "conversion"
     )
 
 
 def sessionize_events(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions derived from event-time gaps per user, numbered from the earliest."""
     return B.sessionize_events(S.serving(spark, root, once=True), gap_seconds)
 
 
 def cart_abandonment(spark: SparkSession, root: str, window_seconds: int = 86_400) -> DataFrame:
+    """Daily share of cart additions with no checkout of the user within the window after."""
     return B.cart_abandonment(S.serving(spark, root, once=True), window_seconds)
 
 
 def top_pages_daily(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The most viewed pages of each UTC day, ranked."""
     return B.top_pages_daily(S.serving(spark, root, once=True), n)
 
 

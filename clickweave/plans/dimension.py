@@ -32,10 +32,12 @@ def apply_signups(spark: SparkSession, dimension_path: str, signups: DataFrame)
 
 
 def signup_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What happened to each staged sign-up: inserted, exists, superseded or invalid."""
     return D.signup_outcomes(load_users(spark, root), load_user_signups(spark, root))
 
 
 def unknown_user_events(spark: SparkSession, root: str) -> DataFrame:
+    """Activity of user ids missing from the user table, and whether they signed up."""
     return D.unknown_user_events(
         S.serving(spark, root, once=True), load_users(spark, root), load_user_signups(spark, root)
     )

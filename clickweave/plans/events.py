@@ -11,10 +11,12 @@ from clickweave.sources.tables import load_event_messages
 
 
 def parse_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed event fields of every stored message, bad input included."""
     return S.parsed(spark, root)
 
 
 def enrich_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every parsed event with its user's attributes and typed event time (18 columns)."""
     return S.enriched(spark, root)
 
 
@@ -31,4 +33,5 @@ def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_replayed_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event id, from its earliest message."""
     return E.dedup_replayed_events(load_event_messages(spark, root))

@@ -35,6 +35,7 @@ def select_series(
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
 ) -> DataFrame:
+    """Samples of one metric on the chosen hosts and containers within the range."""
     selected, _ = _selected(spark, root, metric, host, container, start, end, M.DEFAULT_STEP_SECONDS)
     return selected
 
@@ -49,6 +50,7 @@ def sample_at_steps(
     end: dt.datetime | None = None,
     step_seconds: int = M.DEFAULT_STEP_SECONDS,
 ) -> DataFrame:
+    """Each selected gauge series at every step: its latest sample within five minutes."""
     selected, time_range = _selected(spark, root, metric, host, container, start, end, step_seconds)
     return M.sample_at_steps(selected, time_range)
 
@@ -63,6 +65,7 @@ def counter_rate(
     end: dt.datetime | None = None,
     step_seconds: int = M.DEFAULT_STEP_SECONDS,
 ) -> DataFrame:
+    """Per-second increase of each selected counter series at every step."""
     selected, time_range = _selected(spark, root, metric, host, container, start, end, step_seconds)
     return M.counter_rate(selected, time_range)
 
@@ -78,22 +81,27 @@ def _gauge_panel(spark, root, metric, host, container, start, end, step_seconds)
 
 
 def container_cpu_percent(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60):
+    """CPU use per container name as a percentage of one core, at every step."""
     return _rate_panel(spark, root, CPU, "cpu_percent", 100.0, host, container, start, end, step_seconds)[0]
 
 
 def container_network_receive(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60):
+    """Bytes received per second per container name, at every step."""
     return _rate_panel(spark, root, RX, "bytes_per_second", 1.0, host, container, start, end, step_seconds)[0]
 
 
 def container_network_transmit(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60):
+    """Bytes sent per second per container name, at every step."""
     return _rate_panel(spark, root, TX, "bytes_per_second", 1.0, host, container, start, end, step_seconds)[0]
 
 
 def container_memory_rss(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60):
+    """Resident memory per container name, at every step."""
     return _gauge_panel(spark, root, RSS, host, container, start, end, step_seconds)[0]
 
 
 def container_memory_cache(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60):
+    """Cached memory per container name, at every step."""
     return _gauge_panel(spark, root, CACHE, host, container, start, end, step_seconds)[0]
 
 
@@ -116,6 +124,7 @@ def series_summary(
     end: dt.datetime | None = None,
     step_seconds: int = M.DEFAULT_STEP_SECONDS,
 ) -> DataFrame:
+    """Mean and peak of each container's curve in one panel, as the legend shows."""
     metric, value_col = PANELS[panel]
     if value_col == "bytes":
         rows, time_range = _gauge_panel(spark, root, metric, host, container, start, end, step_seconds)
@@ -126,18 +135,22 @@ def series_summary(
 
 
 def label_values_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """The host picker: distinct hosts of container metrics with their sorted position."""
     return M.label_values_hosts(load_metric_samples(spark, root))
 
 
 def label_values_containers(spark: SparkSession, root: str, host: str = ".*") -> DataFrame:
+    """The container picker: distinct container names on the chosen hosts."""
     return M.label_values_containers(load_metric_samples(spark, root), host)
 
 
 def container_restarts(spark: SparkSession, root: str) -> DataFrame:
+    """Restarts and CPU counter resets per container in the sampled range."""
     return M.container_restarts(load_metric_samples(spark, root))
 
 
 def metric_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Scrape health per series: samples, duplicates, stale markers and the longest gap."""
     return M.metric_gaps(load_metric_samples(spark, root))
 
 
