@@ -155,3 +155,58 @@ def test_stream_equals_batch_for_any_file_split(spark, staged, tmp_path):
     cols = [c for c in batch.columns if c != "processed_at"]
     assert streamed.count() == batch.count() == total
     assert sorted(map(tuple, streamed.select(cols).collect()), key=str) == sorted(map(tuple, batch.select(cols).collect()), key=str)
+
+
+def test_compact_serving_keeps_rows_sorted_in_fewer_files(spark, staged, tmp_path):
+    from clickweave.operators import maintenance as MT
+    from clickweave.sinks.serving import read_serving
+
+    folder, _, root = staged
+    work = str(tmp_path / "cs")
+    resume_ingest(spark, folder, root, work)
+    source = I.IngestTables.under(work).serving
+    before = read_serving(spark, source)
+    files_before = before.select(F.col("_metadata.file_path")).distinct().count()
+    files = MT.compact_serving(spark, source, f"{work}/compacted", rows_per_file=1_000_000)
+    after = read_serving(spark, f"{work}/compacted")
+    assert files == 1 < files_before
+    assert sorted(map(tuple, after.collect()), key=str) == sorted(map(tuple, before.collect()), key=str)
+    keys = [(r.event_time, r.event_type, r.user_id) for r in after.select("event_time", "event_type", "user_id", F.col("_metadata.row_index").alias("i")).orderBy("i").collect()]
+    assert keys == sorted(keys)
+
+
+def test_windowed_counts_emit_closed_windows_exactly(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    base = dt.datetime(2026, 1, 1, 0, 0)
+    first = [event_json(f"a{i}", "usr_1001", ["click", "search"][i % 2], (base + dt.timedelta(minutes=i)).strftime("%Y-%m-%dT%H:%M:%SZ")) for i in range(40)]
+    second = [event_json(f"b{i}", "usr_1002", "click", (base + dt.timedelta(hours=3, minutes=i)).strftime("%Y-%m-%dT%H:%M:%SZ")) for i in range(5)]
+    messages(spark, first).coalesce(1).write.mode("append").parquet(folder)
+    messages(spark, second, start=dt.datetime(2026, 1, 2)).withColumn("offset", F.col("offset") + 100).coalesce(1).write.mode("append").parquet(folder)
+    df, mode = ST.windowed_type_counts(topic_folder_stream(spark, folder, max_files_per_trigger=1))
+    out, cp = str(tmp_path / "w"), str(tmp_path / "cp")
+    ST.run_until_drained(df, mode, ST.append_versions(out), cp)
+    got = {(r.window_start, r.event_type): r.events for r in ST.all_rows(spark, out).collect()}
+    expected = {}
+    for i in range(40):
+        start = base + dt.timedelta(minutes=(i // 5) * 5)
+        key = (start, ["click", "search"][i % 2])
+        expected[key] = expected.get(key, 0) + 1
+    # every window of the first file closed once the second file moved the watermark past it
+    assert {k: v for k, v in got.items() if k[0] < base + dt.timedelta(hours=1)} == expected
+
+
+def test_hourly_forecast_is_the_mean_of_recent_days(spark):
+    from clickweave.operators.models import hourly_volume_forecast
+
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for d in range(10):
+        for h in (3, 15):
+            for k in range(d + (2 if h == 3 else 1)):
+                rows.append(("click", base + dt.timedelta(days=d, hours=h, minutes=k)))
+    df = spark.createDataFrame(rows, "event_type string, event_time timestamp")
+    got = {(r.forecast_hour.hour, r.forecast_hour.date()): r.forecast_events for r in hourly_volume_forecast(df, history_days=7).collect()}
+    next_day = (base + dt.timedelta(days=10)).date()
+    assert got[(3, next_day)] == pytest.approx(sum(d + 2 for d in range(3, 10)) / 7)
+    assert got[(15, next_day)] == pytest.approx(sum(d + 1 for d in range(3, 10)) / 7)
+    assert len(got) == 2
