@@ -210,3 +210,13 @@ def test_hourly_forecast_is_the_mean_of_recent_days(spark):
     assert got[(3, next_day)] == pytest.approx(sum(d + 2 for d in range(3, 10)) / 7)
     assert got[(15, next_day)] == pytest.approx(sum(d + 1 for d in range(3, 10)) / 7)
     assert len(got) == 2
+
+
+def test_stream_dedup_with_and_without_a_watermark(spark, staged, tmp_path):
+    folder, _, _ = staged
+    for label, watermark in (("exact", None), ("bounded", "1 day")):
+        df, mode = ST.stream_dedup_events(topic_folder_stream(spark, folder, max_files_per_trigger=1), watermark)
+        out = str(tmp_path / label)
+        ST.run_until_drained(df, mode, ST.append_versions(out), str(tmp_path / f"cp-{label}"))
+        ids = [r.event_id for r in ST.all_rows(spark, out).collect()]
+        assert len(ids) == len(set(ids)) == 100
