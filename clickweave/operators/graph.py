@@ -16,36 +16,47 @@ from clickweave.operators.lineage import materialize
 from clickweave.operators.sequence import with_previous
 
 
-def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
-    """Components of nodes linked through shared ``via`` values; label = smallest node id.
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Each linked ``node`` with its ``component``, the smallest node it is linked with through any chain.
 
-    Min-label propagation over the bipartite node/value graph: each value
-    takes the smallest label of its nodes, each node the smallest label of
-    its values, until no label changes. A value shared by very many nodes is
-    aggregated partially per task like any other key.
+    Alternates two steps until the links stop changing: every node hands its
+    larger neighbours to the smallest one, then its smaller neighbours. The
+    rounds grow with the logarithm of the number of nodes, not with the length
+    of the longest chain. Links with a null end, to itself or stated twice are fine.
     """
-    links = materialize(edges.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct())
-    labels = materialize(links.select(node).distinct().withColumn("label", F.col(node)))
+    links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where((F.col(a) != F.col(b)))
+    links = materialize(links.distinct())
+    before = None
     while True:
-        by_value = links.join(labels, node).groupBy(via).agg(F.min("label").alias("value_label"))
-        offered = links.join(by_value, via).groupBy(node).agg(F.min("value_label").alias("offered"))
-        updated = labels.join(offered, node, "left").select(
-            node,
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_changed"),
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        both = links.select(F.col("high").alias("node"), F.col("low").alias("next")).union(links.select("low", "high"))
+        smallest = both.groupBy("node").agg(F.min("next").alias("smallest"))
+        larger = (
+            both.where("next > node")
+            .join(smallest, "node")
+            .select(F.col("next").alias("high"), F.least("node", "smallest").alias("low"))
+            .distinct()
         )
-        updated = materialize(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+        smallest = larger.groupBy("high").agg(F.min("low").alias("smallest"))
+        moved = larger.join(smallest, "high").where("low <> smallest").select(F.col("low").alias("high"), F.col("smallest").alias("low"))
+        links = materialize(moved.union(smallest).distinct())
+    roots = links.select(F.col("low").alias("node")).distinct()
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots.select("node", "node"))
 
 
 def shared_ip_user_groups(serving: DataFrame) -> DataFrame:
     """Each user id with its group (smallest user id linked through shared IP addresses) and size."""
-    labels = connected_components(serving, "user_id", "ip_address")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("user_id", F.col("label").alias("group_id"), "group_size")
+    # Addresses sort behind all user ids, so that a component is named by a user.
+    seen = serving.where("user_id is not null and ip_address is not null").select(
+        F.concat(F.lit("0"), "user_id").alias("user"), F.concat(F.lit("1"), "ip_address").alias("address")
+    )
+    labels = linked_components(seen, "user", "address").where(F.col("node").startswith("0"))
+    labels = labels.select(F.expr("substring(node, 2)").alias("user_id"), F.expr("substring(component, 2)").alias("group_id"))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("user_id", "group_id", "group_size")
 
 
 def page_transitions(serving_once: DataFrame) -> DataFrame:

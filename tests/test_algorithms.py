@@ -133,7 +133,7 @@ def _components(pairs):
     return {u: (min(g), len(g)) for g in groups.values() for u in g}
 
 
-def test_connected_components_match_union_find(spark):
+def test_linked_components_match_union_find(spark):
     rng = random.Random(11)
     pairs = [(f"u{rng.randrange(300):03d}", f"ip{rng.randrange(260)}") for _ in range(400)]
     pairs += [(f"u{i:03d}", "hub") for i in range(0, 300, 37)]  # one address shared by many users
