@@ -3,9 +3,9 @@
 Each text's word shingles are hashed once. The range of the hashes is cut into
 bins, the smallest hash of a bin is one value of the signature, and an empty bin
 borrows the value of a bin that a fixed random sequence picks (optimal
-densification). Texts that agree on a band of values meet in a bucket. There
-every text is compared only with a centre, so that a bucket gives as many pairs
-as it has members. Links are confirmed on the full shingle sets.
+densification). Texts that agree on a band of values meet in a bucket. In a
+large bucket texts are compared only with a centre, so that the pairs grow with
+its members and not with their square. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.llm.storage import may_contain, membership_filter, store
@@ -25,6 +25,8 @@ from clickweave.operators.graph import linked_components
 BINS, BANDS = 128, 32
 _BIN_SHIFT = np.uint64(64 - 7)
 _ATTEMPTS = 256
+# Members of a bucket that are all compared with each other: at most 28 pairs.
+SMALL_BUCKET = 8
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -118,55 +120,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(texts: DataFrame, different: DataFrame, width: int, percent: int) -> DataFrame:
     """Component (its smallest id) of every text that is linked with a different one.
 
-    A round takes one or more centres from each bucket and compares them with
-    the bucket's other members. Buckets whose members all turn out to belong
-    together are done; in the others the members left over get new centres, four
-    times as many each round, until every two members from different components
-    have been compared.
+    In a small bucket every two members are compared. In a larger one all members
+    are compared with a centre: the member that meets the most texts in all
+    buckets, which is the original of a group of copies if it is there. Buckets
+    whose members then belong to different components get another centre, for as
+    long as that finds links.
     """
     buckets = different.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = store(buckets.join(shared, "bucket").withColumn("component", F.col("node")), "buckets")
-    sets = store(_full_sets(texts, members.select("node").distinct(), width), "shingles")
-    links, compared, components, centres = None, None, None, 1
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = store(buckets.join(shared, "bucket"), "buckets")
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    sets = store(_full_sets(texts, met.select("node"), width), "shingles")
+    few = members.where(F.col("n") <= SMALL_BUCKET)
+    many = members.where(F.col("n") > SMALL_BUCKET).join(met, "node").select("bucket", "node", "n_shingles", F.struct("met", "node", "n_shingles").alias("rank"))
+    many = _with_centre(store(many.withColumn("component", F.col("node")), "members"))
+    other = few.select("bucket", F.col("node").alias("c"), F.col("n_shingles").alias("c_size"))
+    pairs = _pairs(few.join(other, "bucket").where("node < c"), percent).union(_pairs(many, percent)).distinct()
+    links, compared, components = None, None, None
     while True:
-        mixed = members.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min(_turn(centres)).alias("first")
-        )
-        members = members.join(mixed.where("low < high").select("bucket", "n", "first"), "bucket")
-        turn = _turn(centres)
-        members = store(members.withColumn("centre", (turn == F.col("first")) | (turn * F.col("n") < centres * 2.0**31)).drop("n", "first"), "members")
-        if members.isEmpty():
-            break
-        chosen = members.where("centre").select("bucket", F.col("node").alias("c"), F.col("n_shingles").alias("c_size"), F.col("component").alias("c_component"))
-        pairs = (
-            members.join(chosen, "bucket")
-            .where("component <> c_component")
-            .where(100 * F.least("n_shingles", "c_size") >= percent * F.greatest("n_shingles", "c_size"))
-            .select(F.least("node", "c").alias("a"), F.greatest("node", "c").alias("b"))
-            .distinct()
-        )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = store(pairs, "pairs")
-        compared = pairs if compared is None else compared.union(pairs)
         found = store(_confirmed(pairs, sets, percent), "links")
+        if found.isEmpty():
+            return components
         links = found if links is None else links.union(found)
+        compared = pairs if compared is None else compared.union(pairs)
         components = store(linked_components(links, "a", "b"), "components")
-        members = (
-            members.where(~F.col("centre"))
-            .drop("component", "centre")
-            .join(components.select("node", "component"), "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
-        centres *= 4
-    return components
-
-
-def _turn(centres: int) -> Column:
-    """A random order of texts: the same in all buckets at first, so that copies share a centre, then one per bucket."""
-    key = F.xxhash64("node") if centres == 1 else F.xxhash64("node", "bucket")
-    return F.pmod(key, F.lit(2**31))
+        rest = many.where("rank < centre").select("bucket", "node", "n_shingles", "rank").join(components, "node", "left")
+        many = _with_centre(store(rest.withColumn("component", F.coalesce("component", "node")), "members"))
+        pairs = _pairs(many.where("component <> c_component"), percent).distinct().join(compared, ["a", "b"], "left_anti")
+
+
+def _with_centre(members: DataFrame) -> DataFrame:
+    """Every member with its bucket's highest-ranked one, in buckets of more than one component."""
+    centres = members.groupBy("bucket").agg(F.max(F.struct("rank", "component")).alias("top"), F.min("component").alias("low"), F.max("component").alias("high"))
+    centres = centres.where("low < high").select(
+        "bucket", F.col("top.rank").alias("centre"), F.col("top.rank.node").alias("c"), F.col("top.rank.n_shingles").alias("c_size"), F.col("top.component").alias("c_component")
+    )
+    return members.join(centres, "bucket")
+
+
+def _pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members with their centres ``c`` whose sizes allow the similarity."""
+    possible = 100 * F.least("n_shingles", "c_size") >= percent * F.greatest("n_shingles", "c_size")
+    return members.where((F.col("node") != F.col("c")) & possible).select(F.least("node", "c").alias("a"), F.greatest("node", "c").alias("b"))
 
 
 def near_duplicates(documents: DataFrame, width: int = 4, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
