@@ -29,17 +29,17 @@ def clean_label(c: Column | str) -> Column:
 
 
 @F.pandas_udf(T.StringType())
-def nfc(text: pd.Series) -> pd.Series:
-    """Unicode NFC form; Spark has no built-in normaliser, so this runs on Arrow batches."""
-    return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+def nfc_lower(text: pd.Series) -> pd.Series:
+    """Unicode NFC form, lower-cased one character at a time; Spark has no built-in for either, so this runs on Arrow batches."""
+    return text.map(lambda s: "".join(map(str.lower, unicodedata.normalize("NFC", s))) if isinstance(s, str) else s)
 
 
 def normalise_search_term(c: Column | str) -> Column:
     """Search term key: NFC, lower case per character, trimmed, inner spacing collapsed.
 
-    Only the NFC step leaves the JVM; the rest is built-in expressions.
+    Only the NFC and lower-case step leaves the JVM; the rest is built-in expressions.
     """
-    lowered = F.lower(nfc(_col(c)))
+    lowered = nfc_lower(_col(c))
     return F.regexp_replace(F.regexp_replace(lowered, _EDGE_SPACE, ""), _INNER_SPACE, " ")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T' or a space, hh:mm:ss, an optional fraction of
 # up to six digits, and an optional offset (Z, +hh:mm or -hh:mm).
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-OFFSET_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+OFFSET_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_time(text: Column | str) -> Column:

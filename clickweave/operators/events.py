@@ -24,7 +24,7 @@ from clickweave.schemas import (
 )
 
 # JSON reader options: a quoted "NaN" or "Infinity" is not a number.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def payload(value: Column | str = "value") -> Column:
@@ -37,7 +37,9 @@ def payload(value: Column | str = "value") -> Column:
     """
     c = F.col(value) if isinstance(value, str) else value
     text = c.cast("string")
-    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS))
+    # Text after the object, or a second one, would be ignored by both functions.
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(F.json_object_keys(text).isNotNull() & single, F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS))
 
 
 def parse_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

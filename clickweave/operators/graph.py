@@ -117,4 +117,6 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
         ranks = updated.drop("_old")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds")
     return ranks.select("page_url", "rank", "out_transitions")

@@ -72,9 +72,8 @@ def series_key() -> Column:
 def default_range(samples: DataFrame, start=None, end=None, step_seconds: int = DEFAULT_STEP_SECONDS) -> TimeRange:
     """The panel range: ``end`` defaults to the latest sample time, ``start`` to six hours before."""
     if end is None:
-        end = samples.agg(F.max("ts")).first()[0]
-        if end is None:
-            end = dt.datetime(1970, 1, 1)
+        latest = samples.agg(F.unix_micros(F.max("ts"))).first()[0]
+        end = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest or 0)
     if start is None:
         start = end - dt.timedelta(seconds=DEFAULT_RANGE_SECONDS)
     return TimeRange(start, end, step_seconds)
@@ -93,8 +92,8 @@ def select_series(
         & full_match(label("instance"), host)
         & (label("name") != "")
         & full_match(label("name"), container)
-        & (F.col("ts") >= F.lit(time_range.start).cast("timestamp"))
-        & (F.col("ts") <= F.lit(time_range.end).cast("timestamp"))
+        & (F.col("ts") >= F.timestamp_micros(F.lit(_micros(time_range.start))))
+        & (F.col("ts") <= F.timestamp_micros(F.lit(_micros(time_range.end))))
     )
 
 
@@ -268,18 +267,6 @@ def metric_gaps(samples: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     )
 
 
-# Display names the container info panel gives its columns (output column -> panel title).
-UPTIME_DISPLAY_NAMES = {
-    "running": "Running",
-    "label": "Label",
-    "working_dir": "Working dir",
-    "service": "Service",
-    "registry_image": "Registry Image",
-    "instance": "Instance",
-    "name": "Name",
-}
-
-
 def container_uptime(samples: DataFrame, at: dt.datetime, lookback_seconds: int = LOOKBACK_SECONDS,
                      host: str = ".*", container: str = ".*") -> DataFrame:
     """Days each container has been running at instant ``at``, with its descriptive labels.

@@ -29,14 +29,22 @@ def _money(c):
     return (F.col(c) if isinstance(c, str) else c).try_cast(MONEY)
 
 
+def _exact_if_possible(total, c, places: int):
+    """Decimal arithmetic, or doubles if a value or the total is too large for the decimal type."""
+    value = F.col(c) if isinstance(c, str) else c
+    too_large = F.coalesce(F.max(value.isNotNull() & _money(c).isNull()), F.lit(False))
+    exact = F.when(~too_large, F.round(total(_money(c)), places).cast("double"))
+    return F.coalesce(exact, F.round(total(value.cast("double")), places))
+
+
 def rounded_sum(c, places: int = 2):
     """Sum of money values rounded half up to ``places`` decimals, as a double."""
-    return F.round(F.sum(_money(c)), places).cast("double")
+    return _exact_if_possible(F.try_sum, c, places)
 
 
 def rounded_avg(c, places: int = 2):
     """Mean of money values rounded half up to ``places`` decimals, as a double."""
-    return F.round(F.avg(_money(c)), places).cast("double")
+    return _exact_if_possible(F.try_avg, c, places)
 
 
 def event_type_summary(serving: DataFrame) -> DataFrame:
@@ -125,6 +133,17 @@ def daily_active_users(serving: DataFrame) -> DataFrame:
     )
 
 
+def retention_cohorts(serving: DataFrame) -> DataFrame:
+    """Per day on which users were first seen and number of days since: how many were active again."""
+    active = serving.select("user_id", utc_date("event_time").alias("active_date")).distinct()
+    first = active.groupBy("user_id").agg(F.min("active_date").alias("cohort_date"))
+    days = active.join(first, "user_id").groupBy("cohort_date", F.date_diff("active_date", "cohort_date").alias("day_number"))
+    size = first.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return days.agg(F.count(F.lit(1)).alias("active_users")).join(size, "cohort_date").select(
+        "cohort_date", "day_number", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )
+
+
 def category_revenue_daily(serving_once: DataFrame) -> DataFrame:
     """Checkouts, buyers and revenue per UTC day and exact item category."""
     return (
@@ -168,11 +187,13 @@ def referrer_domain_breakdown(serving_once: DataFrame) -> DataFrame:
 def search_term_counts(serving_once: DataFrame) -> DataFrame:
     """Searches and distinct users per normalised search term."""
     searches = serving_once.where(_is("event_type", "search") & F.col("search_query").isNotNull())
-    terms = searches.select(normalise_search_term("search_query").alias("term"), "user_id")
+    # Normalising runs outside the JVM, so each query text of a user is normalised once.
+    asked = searches.groupBy("search_query", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    terms = asked.select(normalise_search_term("search_query").alias("term"), "user_id", "n")
     return (
         terms.where(F.col("term") != "")
         .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("users"))
+        .agg(F.sum("n").alias("searches"), F.count_distinct("user_id").alias("users"))
     )
 
 

@@ -17,6 +17,7 @@ JOBS = {
     "table_row_counts": reports.table_row_counts,
     "event_time_series": reports.event_time_series,
     "daily_active_users": reports.daily_active_users,
+    "retention_cohorts": reports.retention_cohorts,
     "category_revenue_daily": reports.category_revenue_daily,
     "country_revenue": reports.country_revenue,
     "referrer_domain_breakdown": reports.referrer_domain_breakdown,

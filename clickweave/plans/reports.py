@@ -44,6 +44,11 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_active_users(S.serving(spark, root))
 
 
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the users first seen on a day that are active again on each later day."""
+    return R.retention_cohorts(S.serving(spark, root))
+
+
 def category_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     """Checkouts, buyers and revenue per UTC day and item category."""
     return R.category_revenue_daily(S.serving(spark, root, once=True))

@@ -20,11 +20,11 @@ def _run(spark: SparkSession, name: str, definition, keys: list[str] | None = No
     out = f"{work}/out"
     if mode == "complete":
         ST.run_until_drained(df, mode, ST.overwrite_each_batch(out), f"{work}/checkpoint")
-        return spark.read.parquet(out)
+        return spark.read.schema(df.schema).parquet(out)
     ST.run_until_drained(df, mode, ST.append_versions(out), f"{work}/checkpoint")
     if mode == "update":
-        return ST.latest_versions(spark, out, keys or [])
-    return ST.all_rows(spark, out)
+        return ST.latest_versions(spark, out, keys or [], df.schema)
+    return ST.all_rows(spark, out, df.schema)
 
 
 def live_event_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -162,7 +162,7 @@ def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
     signups = load_user_signups(spark, root)
 
     def apply_signups(batch_id: int, day: dt.date) -> None:
-        day_start = dt.datetime(day.year, day.month, day.day)
+        day_start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
         arrived = signups.where(F.col("submitted_at") < F.lit(day_start).cast("timestamp"))
         current = spark.read.parquet(dim_path)
         D.signups_to_insert(current, arrived).write.mode("append").parquet(dim_path)
@@ -216,6 +216,8 @@ def resume_ingest(
         except Exception as err:
             if "serving sink unavailable" not in str(err):
                 raise
+    else:
+        raise RuntimeError("the stream failed three times; its checkpoint can be resumed")
     return I.read_lakehouse(spark, tables)
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators.events import parse_events
+from clickweave.operators.events import parse_events, payload
 from clickweave.operators.synth import synthesize_events as synthesize
 from clickweave.plans import serving as S
 from clickweave.session import new_work_dir
@@ -19,12 +19,13 @@ from clickweave.sources.tables import load_event_messages, load_users
 def encode_events(spark: SparkSession, root: str, publish_to: str | None = None) -> DataFrame:
     """Every parsed event as a (key, value) topic message, published as records to a folder.
 
-    The records are written as Parquet (key and value bytes, as a topic holds
-    them) under ``publish_to`` or a fresh folder, and read back.
+    The values are written as JSON lines under ``publish_to`` or a fresh folder
+    and read back with the user id as key.
     """
     folder = publish_to or f"{new_work_dir(spark, 'encoded-topic')}/messages"
-    encode(S.parsed(spark, root, keep=())).write.mode("errorifexists").parquet(folder)
-    return spark.read.schema("key binary, value binary").parquet(folder)
+    write_messages(encode(S.parsed(spark, root, keep=())), "text", folder)
+    value = F.col("value").cast("binary")
+    return spark.read.schema("value string").text(folder).select(payload(value)["user_id"].cast("binary").alias("key"), value.alias("value"))
 
 
 def synthesize_events(

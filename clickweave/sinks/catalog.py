@@ -16,7 +16,7 @@ from clickweave.sinks.serving import read_serving, serving_schema
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.format("binaryFile").load(path).limit(1).take(1)
+        spark.read.format("binaryFile").load(path).select("path").take(1)
         return True
     except Exception as err:  # only a missing folder counts as absent
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.schemas import MESSAGE_SCHEMA
 
 
+# Stored topic files that one micro-batch reads at most, unless a number of files is given.
+MAX_BATCH_BYTES = str(32 << 30)
+
+
 def read_event_stream(
     spark: SparkSession,
     fmt: str = "kafka",
@@ -29,12 +33,18 @@ def read_event_stream(
     if fmt == "kafka":
         opts.setdefault("startingOffsets", "earliest")
         return spark.readStream.format("kafka").options(**opts).load()
+    if "maxFilesPerTrigger" not in opts:
+        opts.setdefault("maxBytesPerTrigger", MAX_BATCH_BYTES)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format(fmt).options(**opts)
     return reader.load(path)
 
 
 def stored_topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored topic of a table folder (``event_messages.parquet``) as a file stream."""
+    """The stored topic of a table folder as a file stream; ``event_messages.parquet`` may be a file or a folder of files."""
+    path = f"{root.rstrip('/')}/event_messages.parquet"
+    files = spark.read.schema(MESSAGE_SCHEMA).parquet(path).inputFiles()
+    if not (len(files) == 1 and files[0].endswith("/event_messages.parquet")):
+        return topic_folder_stream(spark, path, max_files_per_trigger)
     opts = {"pathGlobFilter": "event_messages.parquet"}
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)

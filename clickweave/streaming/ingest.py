@@ -99,7 +99,7 @@ class BatchWriter:
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         if messages.isEmpty():
             return
-        processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        processed_at = dt.datetime.now(dt.timezone.utc)
         enriched = self.enrich(messages, processed_at).persist(StorageLevel.MEMORY_AND_DISK)
         errors = []
         try:
@@ -119,7 +119,7 @@ class BatchWriter:
 def checkpoint_is_new(spark: SparkSession, checkpoint: str) -> bool:
     """True when the checkpoint folder has planned no batch yet (no offset log entries)."""
     try:
-        return not spark.read.format("binaryFile").load(f"{checkpoint.rstrip('/')}/offsets").limit(1).take(1)
+        return not spark.read.format("binaryFile").load(f"{checkpoint.rstrip('/')}/offsets").select("path").take(1)
     except Exception as err:  # a missing folder is a new checkpoint
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return True
@@ -172,6 +172,10 @@ def run_ingest_stream(spark, messages, tables, checkpoint, load_users, **kwargs)
         raise query.exception()
 
 
+class BackfillOnFilledTable(RuntimeError):
+    """A backfill was asked for on a table that holds batches of other runs."""
+
+
 def backfill(
     messages: DataFrame,
     tables: IngestTables,
@@ -185,7 +189,9 @@ def backfill(
     without holding the whole input in memory.
     """
     spark = messages.sparkSession
-    processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if table_has_rows(spark, tables.lakehouse) and not read_stored(spark, tables.lakehouse).where(F.col("batch_id") != batch_id).isEmpty():
+        raise BackfillOnFilledTable(f"{tables.lakehouse} holds other batches; a backfill would store their messages twice")
+    processed_at = dt.datetime.now(dt.timezone.utc)
     enriched = enrich_events(parse_events(spread_small_scan(messages), keep=()), load_users(), processed_at=processed_at)
     lakehouse_append(enriched, tables.lakehouse, batch_id)
     stored = from_stored(read_stored(spark, tables.lakehouse).where(F.col("batch_id") == batch_id))

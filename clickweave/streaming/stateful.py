@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickweave.functions.timestamps import parse_event_time
 from clickweave.operators.events import parse_events
@@ -64,9 +65,14 @@ def append_versions(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def _versions(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """Stored rows with their batch id; the schema lets a stream without results read as an empty table."""
+    return spark.read.schema(schema.add(VERSION, "bigint")).parquet(path) if schema else spark.read.parquet(path)
+
+
+def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Newest version of each key in a folder written by ``append_versions``."""
-    versions = spark.read.parquet(path)
+    versions = _versions(spark, path, schema)
     values = [c for c in versions.columns if c not in keys and c != VERSION]
     newest = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(VERSION)).alias("_v")
@@ -74,8 +80,8 @@ def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFram
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def all_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(VERSION)
+def all_rows(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    return _versions(spark, path, schema).drop(VERSION)
 
 
 def run_until_drained(df: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
