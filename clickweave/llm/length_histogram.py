@@ -11,6 +11,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.llm.storage import store
+
 # The split pattern that belongs to the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLOCK = 4096
@@ -49,7 +51,7 @@ def totals_per_limit(histogram: DataFrame) -> DataFrame:
     each further token of context adds ``documents_over`` tokens. The sums run
     within blocks of lengths and over the blocks' totals, so no task needs all rows.
     """
-    sized = histogram.withColumn("tokens", F.col("n_tokens") * F.col("documents")).withColumn("block", F.floor(F.col("n_tokens") / _BLOCK))
+    sized = store(histogram, "lengths").withColumn("tokens", F.col("n_tokens") * F.col("documents")).withColumn("block", F.floor(F.col("n_tokens") / _BLOCK))
     totals = sized.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
