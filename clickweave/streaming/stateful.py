@@ -67,7 +67,10 @@ def append_versions(path: str) -> Callable[[DataFrame, int], None]:
 
 def _versions(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
     """Stored rows with their batch id; the schema lets a stream without results read as an empty table."""
-    return spark.read.schema(schema.add(VERSION, "bigint")).parquet(path) if schema else spark.read.parquet(path)
+    reader = spark.read
+    if schema:
+        reader = reader.schema(T.StructType([*schema, T.StructField(VERSION, T.LongType())]))
+    return reader.parquet(path)
 
 
 def latest_versions(spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:

@@ -73,3 +73,12 @@ def test_retention_counts_users_per_cohort_and_day(spark):
     got = {tuple(r) for r in retention_cohorts(spark.createDataFrame(events, "user_id string, event_time timestamp")).collect()}
     first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
     assert got == {(first, 0, 2, 2, 1.0), (first, 2, 2, 1, 0.5), (second, 0, 1, 1, 1.0), (second, 1, 1, 1, 1.0)}
+
+
+def test_streams_without_results_return_an_empty_table(spark, data_dir, tmp_path):
+    root = data_dir / "sf0.001"
+    spark.read.parquet(f"{root}/users.parquet").write.parquet(f"{tmp_path}/users.parquet")
+    messages = spark.read.parquet(f"{root}/event_messages.parquet")
+    messages.where("value is null").write.parquet(f"{tmp_path}/event_messages.parquet")
+    for job in (streams.stream_unknown_user_alerts, streams.streaming_running_spend):
+        assert job(spark, str(tmp_path)).count() == 0
