@@ -241,3 +241,10 @@ def test_the_pipeline_keeps_one_clean_copy(spark, data_dir):
     kept = corpus_pipeline.run(spark, root)
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
     assert 0 < len(set(ids)) == len(ids) < spark.read.parquet(f"{root}/documents.parquet").count()
+
+
+def test_a_model_of_nothing_knows_nothing(spark, odd, empty):
+    model = ngram_model.train_ngram_model(spark, empty)
+    scored = ngram_model.score_texts(odd, model).collect()
+    assert len(scored) == len(ODD) and not any(r.n_known for r in scored)
+    assert ngram_model.score_texts(empty, model).count() == 0
