@@ -2,7 +2,10 @@
 
     python -m clickweave event_type_summary /data/shop --show 20
     python -m clickweave daily_active_users /data/shop --output /data/reports/dau
+    python -m clickweave event_type_summary /data/shop --stored
     python -m clickweave --list
+
+``python -m clickweave.ingest`` runs the ingestion stream.
 """
 
 from __future__ import annotations
@@ -11,7 +14,9 @@ import argparse
 import sys
 
 from clickweave.plans.catalog import JOBS
+from clickweave.plans.stored import REPORTS
 from clickweave.session import build_session
+from clickweave.streaming.ingest import IngestTables, read_serving_table
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -21,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, for example local[8]")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--output", default=None, help="write the result here as Parquet")
+    parser.add_argument("--stored", action="store_true", help="read the serving table that ingestion stored in the folder, not the topic")
     parser.add_argument("--list", action="store_true", help="list job names and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -28,8 +34,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.job or not args.root or args.job not in JOBS:
         parser.error("give a job name from --list and a table folder")
+    if args.stored and args.job not in REPORTS:
+        parser.error(f"reports over stored tables: {', '.join(REPORTS)}")
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.root)
+    if args.stored:
+        result = REPORTS[args.job](read_serving_table(spark, IngestTables.under(args.root)))
+    else:
+        result = JOBS[args.job](spark, args.root)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:

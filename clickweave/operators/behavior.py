@@ -14,8 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.functions.text import referrer_host
 from clickweave.functions.timestamps import utc_date
 from clickweave.operators.lineage import materialize
+from clickweave.operators.reports import rounded_sum
 from clickweave.schemas import DEFAULT_FUNNEL
 
 MICROS = 1_000_000
@@ -114,24 +116,24 @@ def sessionize_events(
 ) -> DataFrame:
     """Sessions per user, split where consecutive events are more than ``gap_seconds`` apart.
 
-    Events are windowed per (user, time bucket): a gap inside the bucket
-    starts a new local session, and events fold into local sessions without
-    another shuffle. A per-bucket table (one row per user and bucket) decides
+    Events are counted per (user, time) first. Serving times are whole seconds,
+    so even the busiest user has at most one row per second in the windows.
+    These run per (user, time bucket): a gap inside the bucket starts a new
+    local session, and events fold into local sessions without another shuffle. A per-bucket table (one row per user and bucket) decides
     whether each bucket's first local session continues the previous bucket's
     last one and how many sessions started before it; local sessions are then
     renumbered and merged across bucket edges.
     """
     gap_us = gap_seconds * MICROS
-    events = serving_once.select("user_id", "event_time").withColumn(
-        "bucket", _bucket(F.col("event_time"), bucket_seconds * MICROS)
-    )
+    events = serving_once.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    events = events.withColumn("bucket", _bucket(F.col("event_time"), bucket_seconds * MICROS))
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("event_time")
     prev_time = F.lag("event_time").over(in_bucket)
     flagged = events.withColumn(
         "inner_start", (prev_time.isNotNull() & ((F.unix_micros("event_time") - F.unix_micros(prev_time)) > gap_us)).cast("int")
     ).withColumn("local", F.sum("inner_start").over(in_bucket))
     local = flagged.groupBy("user_id", "bucket", "local").agg(
-        F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.count(F.lit(1)).alias("events")
+        F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.sum("n").alias("events")
     )
     buckets = local.groupBy("user_id", "bucket").agg(
         F.min("start").alias("first_time"), F.max("end").alias("last_time"), F.max("local").alias("inner_starts")
@@ -164,7 +166,8 @@ def cart_abandonment(serving_once: DataFrame, window_seconds: int = DAY_SECONDS,
     """Per UTC day of cart events: carts, carts with no checkout of the user within the window after.
 
     A cart at t is saved by a checkout of the same user at a time in (t, t + window].
-    Only the first checkout after t matters. Carts and checkouts are windowed
+    Only the first checkout after t matters. Carts and checkouts are counted per
+    (user, time) first, which leaves at most two rows a second, and then windowed
     per (user, time bucket) to find the next checkout inside the bucket; a
     per-bucket table gives the first checkout of the nearest later bucket that
     has one, for carts with no later checkout in their own bucket. The bucket
@@ -176,7 +179,8 @@ def cart_abandonment(serving_once: DataFrame, window_seconds: int = DAY_SECONDS,
         "user_id",
         F.col("event_time").alias("t"),
         F.when(F.col("event_type") == "add_to_cart", 1).otherwise(0).alias("kind"),
-    ).withColumn("bucket", _bucket(F.col("t"), bucket_us))
+    )
+    both = both.groupBy("user_id", "t", "kind").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", _bucket(F.col("t"), bucket_us))
     # Descending time: the preceding rows of a cart are the later events; a
     # checkout at the cart's own time sorts after it and is not counted.
     later = Window.partitionBy("user_id", "bucket").orderBy(F.desc("t"), F.desc("kind")).rowsBetween(
@@ -193,7 +197,7 @@ def cart_abandonment(serving_once: DataFrame, window_seconds: int = DAY_SECONDS,
     saved = nxt.isNotNull() & ((F.unix_micros(nxt) - F.unix_micros("t")) <= window_us)
     return (
         carts.groupBy(utc_date("t").alias("event_date"))
-        .agg(F.count(F.lit(1)).alias("carts"), F.count_if(~saved).alias("abandoned"))
+        .agg(F.sum("n").alias("carts"), F.sum(F.when(saved, 0).otherwise(F.col("n"))).alias("abandoned"))
         .withColumn("abandonment_rate", F.col("abandoned") / F.col("carts"))
     )
 
@@ -211,3 +215,35 @@ def top_pages_daily(serving_once: DataFrame, n: int = 10) -> DataFrame:
         .where(F.col("rank") <= n)
         .select("event_date", "rank", "page_url", "views")
     )
+
+
+def checkout_attribution(serving_once: DataFrame, lookback_seconds: int = 7 * DAY_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+    """Checkouts, buyers and revenue per referring host that last brought the buyer before the purchase.
+
+    The credited host is that of the same user's latest event with a referring
+    host before the checkout, if it is at most ``lookback_seconds`` older; of
+    several at that time the greatest event id wins. Checkouts without one form
+    the null row. Events fold into one row per (user, second) first; these are
+    windowed per time bucket, and a per-bucket table carries the last referral on.
+    """
+    events = materialize(
+        serving_once.select("user_id", F.col("event_time").alias("t"), "event_id", "event_type", "price", referrer_host("referrer").alias("host"))
+    )
+    moments = events.groupBy("user_id", "t").agg(
+        F.max(F.when(F.col("host").isNotNull(), F.struct("t", "event_id", "host"))).alias("referral"),
+        F.max(F.col("event_type") == "checkout").alias("bought"),
+    ).withColumn("bucket", _bucket(F.col("t"), bucket_seconds * MICROS))
+    before = Window.partitionBy("user_id", "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_buckets = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = moments.groupBy("user_id", "bucket").agg(F.max("referral").alias("last"))
+    buckets = buckets.select("user_id", "bucket", F.max("last").over(earlier_buckets).alias("carried"))
+    purchases = moments.withColumn("inside", F.max("referral").over(before)).where("bought").join(buckets, ["user_id", "bucket"])
+    purchases = purchases.select("user_id", "t", F.coalesce("inside", "carried").alias("referral"))
+    recent = F.unix_micros("t") - F.unix_micros("referral.t") <= lookback_seconds * MICROS
+    credited = purchases.select("user_id", "t", F.when(recent, F.col("referral.host")).alias("referrer_host"))
+    return (
+        events.where(F.col("event_type") == "checkout")
+        .join(credited, ["user_id", "t"])
+        .groupBy("referrer_host")
+        .agg(F.count(F.lit(1)).alias("checkouts"), F.count_distinct("user_id").alias("buyers"), rounded_sum("price").alias("revenue"))
+    )

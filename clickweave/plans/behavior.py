@@ -63,3 +63,8 @@ def ingest_lag_stats(spark: SparkSession, root: str) -> DataFrame:
     )
     q = exact_quantiles(lags, ["broker_date"], "lag", {"p50": 0.5, "p90": 0.9, "p99": 0.99, "max_lag": 1.0})
     return q.select("broker_date", F.col("count").alias("messages"), "p50", "p90", "p99", "max_lag")
+
+
+def checkout_attribution(spark: SparkSession, root: str, lookback_seconds: int = 7 * 86_400) -> DataFrame:
+    """Checkout revenue per referring host that last brought the buyer before the purchase."""
+    return B.checkout_attribution(S.serving(spark, root, once=True), lookback_seconds)

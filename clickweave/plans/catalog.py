@@ -2,88 +2,17 @@
 
 from __future__ import annotations
 
-from clickweave.plans import behavior, dimension, events, graphs, metrics, reports, sketches, streams, tables, topic
+from inspect import isfunction, signature
 
-JOBS = {
-    "parse_events": events.parse_events,
-    "enrich_events": events.enrich_events,
-    "conform_serving": events.conform_serving,
-    "quarantine_bad_events": events.quarantine_bad_events,
-    "dedup_replayed_events": events.dedup_replayed_events,
-    "event_type_summary": reports.event_type_summary,
-    "country_device_activity": reports.country_device_activity,
-    "premium_user_spend": reports.premium_user_spend,
-    "lakehouse_event_summary": reports.lakehouse_event_summary,
-    "table_row_counts": reports.table_row_counts,
-    "event_time_series": reports.event_time_series,
-    "daily_active_users": reports.daily_active_users,
-    "retention_cohorts": reports.retention_cohorts,
-    "category_revenue_daily": reports.category_revenue_daily,
-    "country_revenue": reports.country_revenue,
-    "referrer_domain_breakdown": reports.referrer_domain_breakdown,
-    "search_term_counts": reports.search_term_counts,
-    "session_summary": reports.session_summary,
-    "user_activity_profile": reports.user_activity_profile,
-    "high_rate_users": reports.high_rate_users,
-    "event_type_variants": reports.event_type_variants,
-    "late_event_report": reports.late_event_report,
-    "topic_partition_stats": reports.topic_partition_stats,
-    "user_value_variants": reports.user_value_variants,
-    "inactive_users": reports.inactive_users,
-    "conversion_funnel": behavior.conversion_funnel,
-    "device_funnel": behavior.device_funnel,
-    "premium_conversion": behavior.premium_conversion,
-    "sessionize_events": behavior.sessionize_events,
-    "cart_abandonment": behavior.cart_abandonment,
-    "top_pages_daily": behavior.top_pages_daily,
-    "ingest_lag_stats": behavior.ingest_lag_stats,
-    "insert_missing_users": dimension.insert_missing_users,
-    "signup_outcomes": dimension.signup_outcomes,
-    "unknown_user_events": dimension.unknown_user_events,
-    "select_series": metrics.select_series,
-    "sample_at_steps": metrics.sample_at_steps,
-    "counter_rate": metrics.counter_rate,
-    "container_cpu_percent": metrics.container_cpu_percent,
-    "container_network_receive": metrics.container_network_receive,
-    "container_network_transmit": metrics.container_network_transmit,
-    "container_memory_rss": metrics.container_memory_rss,
-    "container_memory_cache": metrics.container_memory_cache,
-    "series_summary": metrics.series_summary,
-    "label_values_hosts": metrics.label_values_hosts,
-    "label_values_containers": metrics.label_values_containers,
-    "container_restarts": metrics.container_restarts,
-    "metric_gaps": metrics.metric_gaps,
-    "backfill_ingest": tables.backfill_ingest,
-    "stream_ingest": tables.stream_ingest,
-    "stream_dual_sink": tables.stream_dual_sink,
-    "lakehouse_append": tables.lakehouse_append,
-    "serving_sorted_write": tables.serving_sorted_write,
-    "lakehouse_scan": tables.lakehouse_scan,
-    "compact_serving": tables.compact_serving,
-    "compact_lakehouse": tables.compact_lakehouse,
-    "lakehouse_as_of": tables.lakehouse_as_of,
-    "lakehouse_schema_evolution": tables.lakehouse_schema_evolution,
-    "stream_dimension_refresh": tables.stream_dimension_refresh,
-    "live_event_counts": streams.live_event_counts,
-    "stream_dedup_events": streams.stream_dedup_events,
-    "streaming_session_windows": streams.streaming_session_windows,
-    "streaming_running_spend": streams.streaming_running_spend,
-    "stream_hourly_revenue": streams.stream_hourly_revenue,
-    "stream_unknown_user_alerts": streams.stream_unknown_user_alerts,
-    "windowed_type_counts_stream": streams.windowed_type_counts_stream,
-    "stream_late_event_audit": streams.stream_late_event_audit,
-    "encode_events": topic.encode_events,
-    "synthesize_events": topic.synthesize_events,
-    "approx_distinct_users_daily": sketches.approx_distinct_users_daily,
-    "approx_lag_quantiles": sketches.approx_lag_quantiles,
-    "approx_price_quantiles": sketches.approx_price_quantiles,
-    "approx_top_users": sketches.approx_top_users,
-    "sampled_type_share": sketches.sampled_type_share,
-    "shared_ip_user_groups": graphs.shared_ip_user_groups,
-    "page_transition_rank": graphs.page_transition_rank,
-    "user_behavior_segments": graphs.user_behavior_segments,
-    "checkout_propensity": graphs.checkout_propensity,
-    "hourly_volume_forecast": graphs.hourly_volume_forecast,
-    "container_uptime": metrics.container_uptime,
-    "publish_synthetic_events": topic.publish_synthetic_events,
-}
+from clickweave.plans import behavior, dimension, events, graphs, metrics, reports, sketches, stored, streams, tables, topic
+
+
+def _jobs(module) -> dict:
+    """The module's public functions that need nothing but a session and a table folder."""
+    own = {name: f for name, f in vars(module).items() if isfunction(f) and f.__module__ == module.__name__ and name[0] != "_"}
+    return {name: f for name, f in own.items() if [*signature(f).parameters][:2] == ["spark", "root"] and str(signature(f).return_annotation) == "DataFrame"}
+
+
+JOBS = {}
+for _module in (events, reports, behavior, dimension, metrics, tables, stored, streams, topic, sketches, graphs):
+    JOBS |= _jobs(_module)

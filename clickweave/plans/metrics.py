@@ -80,27 +80,27 @@ def _gauge_panel(spark, root, metric, host, container, start, end, step_seconds)
     return M.sum_by_name(M.sample_at_steps(selected, time_range), "value", "bytes"), time_range
 
 
-def container_cpu_percent(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60):
+def container_cpu_percent(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60) -> DataFrame:
     """CPU use per container name as a percentage of one core, at every step."""
     return _rate_panel(spark, root, CPU, "cpu_percent", 100.0, host, container, start, end, step_seconds)[0]
 
 
-def container_network_receive(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60):
+def container_network_receive(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60) -> DataFrame:
     """Bytes received per second per container name, at every step."""
     return _rate_panel(spark, root, RX, "bytes_per_second", 1.0, host, container, start, end, step_seconds)[0]
 
 
-def container_network_transmit(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60):
+def container_network_transmit(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60) -> DataFrame:
     """Bytes sent per second per container name, at every step."""
     return _rate_panel(spark, root, TX, "bytes_per_second", 1.0, host, container, start, end, step_seconds)[0]
 
 
-def container_memory_rss(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60):
+def container_memory_rss(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60) -> DataFrame:
     """Resident memory per container name, at every step."""
     return _gauge_panel(spark, root, RSS, host, container, start, end, step_seconds)[0]
 
 
-def container_memory_cache(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60):
+def container_memory_cache(spark, root, host=".*", container=".*", start=None, end=None, step_seconds=60) -> DataFrame:
     """Cached memory per container name, at every step."""
     return _gauge_panel(spark, root, CACHE, host, container, start, end, step_seconds)[0]
 

@@ -22,7 +22,7 @@ from clickweave.session import new_work_dir
 from clickweave.sinks.lakehouse import from_stored, lakehouse_append as append_batch, read_stored
 from clickweave.sinks.serving import read_serving, serving_sorted_write as write_sorted
 from clickweave.sources.stream import json_lines_stream, stored_topic_stream, topic_folder_stream
-from clickweave.sources.tables import load_event_messages, load_user_signups, load_users
+from clickweave.sources.tables import load_table, load_user_signups, load_users
 from clickweave.streaming import ingest as I
 
 
@@ -31,6 +31,11 @@ def _tables(spark: SparkSession, name: str) -> tuple[str, I.IngestTables]:
     return work, I.IngestTables.under(work)
 
 
+def _messages(spark: SparkSession, root: str) -> DataFrame:
+    """The stored topic as it is; each batch spreads its own messages before it parses them."""
+    return load_table(spark, root, "event_messages")
+
+
 def _users(spark: SparkSession, root: str):
     return lambda: load_users(spark, root)
 
@@ -38,21 +43,25 @@ def _users(spark: SparkSession, root: str):
 def backfill_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load the whole stored topic in one bounded batch; returns the lakehouse rows."""
     _, tables = _tables(spark, "backfill")
-    I.backfill(load_event_messages(spark, root), tables, _users(spark, root))
+    I.backfill(_messages(spark, root), tables, _users(spark, root))
     return I.read_lakehouse(spark, tables)
 
 
+def ingest_stored_topic(spark: SparkSession, root: str, name: str) -> I.IngestTables:
+    """Stream the whole stored topic into fresh tables."""
+    work, tables = _tables(spark, name)
+    I.run_ingest_stream(spark, stored_topic_stream(spark, root), tables, f"{work}/checkpoint", _users(spark, root))
+    return tables
+
+
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored topic through the ingestion batch function; returns the lakehouse rows."""
-    work, tables = _tables(spark, "stream-ingest")
-    I.run_ingest_stream(spark, stored_topic_stream(spark, root), tables, f"{work}/checkpoint", _users(spark, root))
-    return I.read_lakehouse(spark, tables)
+    return I.read_lakehouse(spark, ingest_stored_topic(spark, root, "stream-ingest"))
 
 
 def stream_dual_sink(spark: SparkSession, root: str) -> DataFrame:
     """Rows each sink holds after streaming the whole topic."""
-    work, tables = _tables(spark, "dual-sink")
-    I.run_ingest_stream(spark, stored_topic_stream(spark, root), tables, f"{work}/checkpoint", _users(spark, root))
+    tables = ingest_stored_topic(spark, root, "dual-sink")
     lake = I.read_lakehouse(spark, tables).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("lakehouse").alias("sink"), "row_count"
     )
@@ -85,7 +94,7 @@ def lakehouse_scan(
 ) -> DataFrame:
     """Backfill a lakehouse, then read it by location, limited to start <= event_time < end."""
     _, tables = _tables(spark, "lakehouse-scan")
-    I.backfill(load_event_messages(spark, root), tables, _users(spark, root))
+    I.backfill(_messages(spark, root), tables, _users(spark, root))
     return scan_lakehouse(spark, tables.lakehouse, start, end)
 
 
@@ -106,7 +115,7 @@ def scan_lakehouse(
 def _ingest_daily(spark: SparkSession, root: str, name: str, extra_from: int | None = None):
     """Replay the topic one broker day per batch into fresh tables."""
     _, tables = _tables(spark, name)
-    messages = load_event_messages(spark, root)
+    messages = _messages(spark, root)
     plain = I.BatchWriter(_users(spark, root), [I.lakehouse_sink(tables), I.serving_sink(tables)])
     if extra_from is None:
         I.ingest_by_broker_day(messages, plain)
@@ -175,7 +184,7 @@ def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_path)
 
     writer = I.BatchWriter(lambda: spark.read.parquet(dim_path), [sink], keep=("partition", "offset"))
-    days = I.ingest_by_broker_day(load_event_messages(spark, root), writer, apply_signups)
+    days = I.ingest_by_broker_day(_messages(spark, root), writer, apply_signups)
     day_of = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "batch_id bigint, batch_date date")
     out = spark.read.parquet(out_path).join(F.broadcast(day_of), "batch_id")
     return out.select("partition", "offset", "batch_date", "user_id", "username", "country", "device_type", "is_premium")
@@ -186,38 +195,17 @@ def resume_ingest(
     topic_folder: str,
     users_root: str,
     work: str,
-    fail_once_after_lakehouse_on_batch: int | None = None,
     max_files_per_trigger: int = 1,
+    sinks: list[I.Sink] | None = None,
 ) -> DataFrame:
-    """Stream a folder of topic files into ``work`` and resume from the checkpoint after a failure.
+    """Stream what is new in a folder of topic files into the tables under ``work``; lakehouse rows back.
 
-    With ``fail_once_after_lakehouse_on_batch`` the serving sink fails once on
-    that batch after the lakehouse was written (a crash between sinks); the
-    stream is then restarted on the same checkpoint until the folder is drained.
-    Returns the lakehouse rows read back.
+    A run that fails raises. Running it again on the same ``work`` resumes from
+    the checkpoint there, and the batch that failed replaces its own rows.
     """
     tables = I.IngestTables.under(work)
-    checkpoint = f"{work}/checkpoint"
-    state = {"failed": False}
-    serving = I.serving_sink(tables)
-
-    def flaky_serving(enriched: DataFrame, batch_id: int) -> None:
-        if batch_id == fail_once_after_lakehouse_on_batch and not state["failed"]:
-            state["failed"] = True
-            raise RuntimeError(f"serving sink unavailable for batch {batch_id}")
-        serving(enriched, batch_id)
-
-    sinks = [I.lakehouse_sink(tables), flaky_serving]
-    for _ in range(3):
-        stream = topic_folder_stream(spark, topic_folder, max_files_per_trigger)
-        try:
-            I.run_ingest_stream(spark, stream, tables, checkpoint, _users(spark, users_root), sinks=sinks)
-            break
-        except Exception as err:
-            if "serving sink unavailable" not in str(err):
-                raise
-    else:
-        raise RuntimeError("the stream failed three times; its checkpoint can be resumed")
+    stream = topic_folder_stream(spark, topic_folder, max_files_per_trigger)
+    I.run_ingest_stream(spark, stream, tables, f"{work}/checkpoint", _users(spark, users_root), sinks=sinks)
     return I.read_lakehouse(spark, tables)
 
 

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from clickweave.functions.timestamps import utc_date
 from clickweave.operators.events import conform_serving, enrich_events, parse_events
 from clickweave.sinks.catalog import ensure_tables
-from clickweave.sources.tables import spread_small_scan
+from clickweave.sinks.jdbc import jdbc_append
 from clickweave.sinks.lakehouse import from_stored, lakehouse_append, read_stored, table_has_rows
 from clickweave.sinks.serving import read_serving, rejects_append_batch, serving_append_batch
+from clickweave.sources.tables import spread_small_scan
 
 
 class BatchWriteError(RuntimeError):
@@ -74,6 +75,16 @@ def serving_sink(tables: IngestTables) -> Sink:
     return write
 
 
+def jdbc_sink(url: str, table: str, user: str | None = None, password: str | None = None) -> Sink:
+    """Appends the conforming rows of every batch to a database table; a batch that is replayed is appended again."""
+
+    def write(enriched: DataFrame, batch_id: int) -> None:
+        jdbc_append(conform_serving(enriched)[0], url, table, user, password)
+
+    write.__name__ = "database"
+    return write
+
+
 @dataclass
 class BatchWriter:
     """The per-batch function: parse, enrich with fresh users, write every sink.

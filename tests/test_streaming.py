@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clickweave.plans.tables import resume_ingest
@@ -40,7 +41,16 @@ def staged(spark, tmp_path):
 
 def test_resume_after_crash_between_sinks_loses_and_doubles_nothing(spark, staged, tmp_path):
     folder, total, root = staged
-    crashed = resume_ingest(spark, folder, root, str(tmp_path / "a"), fail_once_after_lakehouse_on_batch=2)
+    tables = I.IngestTables.under(str(tmp_path / "a"))
+
+    def broken_on_batch_2(enriched, batch_id):
+        if batch_id == 2:
+            raise RuntimeError("serving sink unavailable")
+        I.serving_sink(tables)(enriched, batch_id)
+
+    with pytest.raises(StreamingQueryException, match="serving sink unavailable"):
+        resume_ingest(spark, folder, root, str(tmp_path / "a"), sinks=[I.lakehouse_sink(tables), broken_on_batch_2])
+    crashed = resume_ingest(spark, folder, root, str(tmp_path / "a"))
     clean = resume_ingest(spark, folder, root, str(tmp_path / "b"))
     cols = [c for c in crashed.columns if c != "processed_at"]
     assert crashed.count() == total
@@ -107,9 +117,23 @@ def test_update_mode_results_merge_on_read(spark, staged, tmp_path):
     assert got == expected
 
 
+# The reports as users of the serving view would write them.
+SERVING_SQL = {
+    "event_type_summary": """
+        SELECT event_type, count(*), count(DISTINCT user_id), CAST(round(avg(CAST(price AS DECIMAL(38, 8))), 2) AS DOUBLE)
+        FROM serving GROUP BY event_type""",
+    "country_device_activity": """
+        SELECT country, device_type, count(*), count(DISTINCT user_id)
+        FROM serving WHERE country IS NOT NULL GROUP BY country, device_type""",
+    "premium_user_spend": """
+        SELECT username, email, count_if(event_type = 'add_to_cart'), count_if(event_type = 'checkout'),
+               CAST(round(sum(CASE WHEN event_type = 'checkout' THEN CAST(price AS DECIMAL(38, 8)) END), 2) AS DOUBLE)
+        FROM serving WHERE is_premium = 1 GROUP BY username, email""",
+}
+
+
 def test_tables_in_catalog_and_sql_reports(spark, staged, tmp_path):
     from clickweave.operators import reports as R
-    from clickweave.plans.serving_sql import REPORTS, run_serving_report
     from clickweave.sinks.catalog import ensure_tables, register_views
 
     folder, total, _ = staged
@@ -122,9 +146,9 @@ def test_tables_in_catalog_and_sql_reports(spark, staged, tmp_path):
     assert spark.table("shop_test.lakehouse").count() == total
     register_views(spark, tables)
     serving = I.read_serving_table(spark, tables)
-    for name in REPORTS:
+    for name, sql in SERVING_SQL.items():
         expected = sorted(map(tuple, getattr(R, name)(serving).collect()), key=str)
-        assert sorted(map(tuple, run_serving_report(spark, name).collect()), key=str) == expected
+        assert sorted(map(tuple, spark.sql(sql).collect()), key=str) == expected
 
 
 def test_compaction_keeps_rows_and_as_of_reads(spark, staged, tmp_path):
