@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.operators.events import earliest_per_key
-from clickweave.operators.joins import bounded_broadcast
 from clickweave.schemas import USER_COLUMNS
 
 SIGNUP_REQUIRED = ["user_id", "username", "email", "country", "city", "device_type"]
@@ -37,7 +36,7 @@ def first_valid_signups(signups: DataFrame) -> DataFrame:
 
 def signups_to_insert(users: DataFrame, signups: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """User rows the sign-ups add: new ids only, with defaults for omitted values."""
-    existing = bounded_broadcast(users.select("user_id"))
+    existing = users.select("user_id")
     new = first_valid_signups(signups).join(existing, "user_id", "left_anti")
     now = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
     return new.select(
@@ -55,7 +54,7 @@ def insert_missing_users(users: DataFrame, signups: DataFrame, run_time: dt.date
 def signup_outcomes(users: DataFrame, signups: DataFrame) -> DataFrame:
     """Per distinct request: 'invalid', 'exists', 'inserted' or 'superseded'."""
     requests = distinct_requests(signups)
-    existing = bounded_broadcast(users.select("user_id").withColumn("_exists", F.lit(True)))
+    existing = users.select("user_id").withColumn("_exists", F.lit(True))
     first = first_valid_signups(signups).select("user_id", F.col("request_id").alias("_first"))
     marked = requests.join(existing, "user_id", "left").join(first, "user_id", "left")
     outcome = (
@@ -69,7 +68,7 @@ def signup_outcomes(users: DataFrame, signups: DataFrame) -> DataFrame:
 
 def unknown_user_events(serving_once: DataFrame, users: DataFrame, signups: DataFrame) -> DataFrame:
     """Activity of user ids missing from the dimension, and whether a valid sign-up names them."""
-    known = bounded_broadcast(users.select("user_id"))
+    known = users.select("user_id")
     unknown = serving_once.join(known, "user_id", "left_anti")
     activity = unknown.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.timestamps import parse_event_time
-from clickweave.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from clickweave.schemas import (
     ENRICHED_COLUMNS,
     EVENT_SCHEMA,
@@ -76,19 +75,17 @@ def enrich_events(
     users: DataFrame,
     *,
     processed_at: dt.datetime | None = None,
-    broadcast_max_rows: int | None = DEFAULT_BROADCAST_ROWS,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The 18 enriched columns: event fields, user attributes and typed event time.
 
     A left join on the exact ``user_id`` keeps the row count; an unknown or
-    null user gets null attributes. ``users.user_id`` must be unique. The
-    dimension is broadcast when it has at most ``broadcast_max_rows`` rows,
-    otherwise the join shuffles (adaptive execution splits a hot user).
+    null user gets null attributes. ``users.user_id`` must be unique. Spark
+    broadcasts the dimension if its measured size is below the session's
+    threshold; otherwise the join shuffles (adaptive execution splits a hot user).
     ``carry`` names extra event columns to keep after the 18.
     """
-    dim = bounded_broadcast(users.select("user_id", *USER_ATTRIBUTES), broadcast_max_rows)
-    joined = events.join(dim, on="user_id", how="left")
+    joined = events.join(users.select("user_id", *USER_ATTRIBUTES), on="user_id", how="left")
     derived = {
         "event_time": parse_event_time(F.col("timestamp")),
         "processed_at": processed_time(processed_at),

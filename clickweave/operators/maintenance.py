@@ -11,7 +11,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators.joins import bounded_broadcast
 from clickweave.schemas import ENRICHED_COLUMNS
 from clickweave.sinks.lakehouse import TYPE_TEXT, read_stored
 from clickweave.sinks.serving import read_serving, sorted_for_serving
@@ -52,7 +51,7 @@ def compact_lakehouse(
         stored = as_of_batch(stored, up_to_batch)
     sizes = stored.groupBy("event_date", TYPE_TEXT).agg(F.count(F.lit(1)).alias("_rows"))
     sizes = sizes.withColumn("_files", F.greatest(F.ceil(F.col("_rows") / F.lit(rows_per_file)), F.lit(1)))
-    small = bounded_broadcast(sizes.select(F.col("event_date").alias("_d"), F.col(TYPE_TEXT).alias("_t"), "_files"))
+    small = sizes.select(F.col("event_date").alias("_d"), F.col(TYPE_TEXT).alias("_t"), "_files")
     same = stored["event_date"].eqNullSafe(small["_d"]) & stored[TYPE_TEXT].eqNullSafe(small["_t"])
     keyed = stored.join(small, same).drop("_d", "_t")
     salt = F.pmod(F.xxhash64("event_id", "processed_at", "batch_id", "event_time", "user_id"), F.col("_files"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.timestamps import iso_utc_text
-from clickweave.operators.joins import bounded_broadcast
 from clickweave.operators.sequence import with_dense_index
 
 # Event types and their weights, in the generator's order.
@@ -133,7 +132,7 @@ def synthesize_events(
         F.when(priced, F.round(F.lit(10.0) + F.col("_u_price") * F.lit(1490.0), 2)).otherwise(F.lit(0.0)).alias("price"),
         F.when(F.col("event_type") == "search", F.col("_word")).alias("search_query"),
     )
-    joined = events.join(bounded_broadcast(indexed), "_user_index")
+    joined = events.join(indexed, "_user_index")
     return joined.select(
         "event_id", "user_id", "session_id", "event_type", "page_url", "referrer", "user_agent",
         "ip_address", "timestamp", "item_category", "price", "search_query",

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 
 from clickweave.functions.timestamps import parse_event_time
 from clickweave.operators.events import parse_events
-from clickweave.operators.joins import bounded_broadcast
 from clickweave.operators.reports import rounded_sum
 from clickweave.schemas import PARSED_FIELDS
 
@@ -159,7 +158,7 @@ def hourly_revenue(messages: DataFrame, dedup_watermark: str | None = None):
 def unknown_user_alerts(messages: DataFrame, users: DataFrame):
     """Stream-static anti join: events whose user id is in no users row."""
     events = parsed_stream(messages, keep=("partition", "offset")).where(F.col("user_id").isNotNull())
-    known = bounded_broadcast(users.select("user_id"))
+    known = users.select("user_id")
     alerts = events.join(known, "user_id", "left_anti")
     return alerts.select("partition", "offset", "user_id", "event_type", "event_time"), "append"
 

@@ -3,7 +3,9 @@
 import contextlib
 import datetime as dt
 import io
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clickweave.plans import serving as S
@@ -34,6 +36,11 @@ def test_serving_files_are_sorted_and_disjoint(spark, data_dir, tmp_path):
     assert len(ranges) > 1
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi <= lo
+    # Without the range of each row group, a scan for a time range could skip nothing.
+    for file in Path(path).glob("*.parquet"):
+        stored = pq.ParquetFile(file)
+        at = stored.schema_arrow.names.index("event_time")
+        assert all(stored.metadata.row_group(i).column(at).statistics.has_min_max for i in range(stored.num_row_groups))
 
 
 def test_lakehouse_range_scan_prunes_day_partitions(spark, data_dir, tmp_path):
