@@ -4,8 +4,10 @@ Each text's word shingles are hashed once. The range of the hashes is cut into
 bins, the smallest hash of a bin is one value of the signature, and an empty bin
 borrows the value of a bin that a fixed random sequence picks (optimal
 densification). Texts that agree on a band of values meet in a bucket. In a
-large bucket texts are compared only with a centre, so that the pairs grow with
-its members and not with their square. Links are confirmed on the full sets.
+large bucket texts are compared with a centre first, which links the copies of
+one original with as many pairs as there are copies. Members that are still apart
+are compared if their rarest shingles allow the similarity, so that a passage that
+many texts share makes no pairs. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ _BIN_SHIFT = np.uint64(64 - 7)
 _ATTEMPTS = 256
 # Members of a bucket that are all compared with each other: at most 28 pairs.
 SMALL_BUCKET = 8
+# Counters that tell rare shingles from common ones; shingles may share one.
+COUNTERS = 1 << 22
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -117,14 +121,66 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(confirm, "a bigint, b bigint")
 
 
-def _links(texts: DataFrame, different: DataFrame, width: int, percent: int) -> DataFrame:
-    """Component (its smallest id) of every text that is linked with a different one.
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """In how many sets the shingles of each counter are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for shingles in batch.column("shingles").to_pylist():
+                np.add.at(counts, _counters(np.frombuffer(shingles, np.uint64)), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    return counts
+
+
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _rare_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) from different components that can have ``percent`` % of their union in common.
+
+    With the shingles of all sets in one order, two such sets have their first
+    common shingle so early that enough others can follow it. Rare shingles come
+    first in that order, so few sets meet in one.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(_shingle_counts(sets))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [[np.zeros(0, np.int64)] for _ in range(4)]
+            for node, packed in zip(batch.column("node").to_pylist(), batch.column("shingles").to_pylist()):
+                shingles = np.frombuffer(packed, np.uint64)
+                n, times = len(shingles), counts.value[_counters(shingles)]
+                first = np.lexsort((shingles, times))[: n - (percent * n + 99) // 100 + 1]
+                at = np.flatnonzero(times[first] > 1)
+                for column, values in zip(columns, (np.full(len(at), node), np.full(len(at), n), shingles[first[at]].view(np.int64), n - at)):
+                    column.append(values)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["node", "n_shingles", "shingle", "left"])
+
+    rare = sets.mapInArrow(rarest, "node bigint, n_shingles bigint, shingle bigint, left bigint").join(components, "node")
+    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    rare = store(rare.join(mixed, "shingle"), "rare")
+    other = rare.select("shingle", F.col("node").alias("c"), F.col("n_shingles").alias("c_size"), F.col("left").alias("c_left"), F.col("component").alias("c_component"))
+    enough = (100 + percent) * F.least("left", "c_left") >= percent * (F.col("n_shingles") + F.col("c_size"))
+    met = rare.join(other, "shingle").where((F.col("node") < F.col("c")) & (F.col("component") != F.col("c_component")) & enough)
+    return met.select(F.col("node").alias("a"), F.col("c").alias("b")).distinct()
+
+
+def _links(texts: DataFrame, different: DataFrame, width: int, percent: int) -> DataFrame | None:
+    """Component (its smallest id) of every text that is linked with a different one; None without links.
 
     In a small bucket every two members are compared. In a larger one all members
     are compared with a centre: the member that meets the most texts in all
     buckets, which is the original of a group of copies if it is there. Buckets
     whose members then belong to different components get another centre, for as
-    long as that finds links.
+    long as that finds links. Members that are then left in different components
+    are compared wherever their rarest shingles allow a link.
     """
     buckets = different.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -139,15 +195,23 @@ def _links(texts: DataFrame, different: DataFrame, width: int, percent: int) ->
     links, compared, components = None, None, None
     while True:
         pairs = store(pairs, "pairs")
+        compared = pairs if compared is None else compared.union(pairs)
         found = store(_confirmed(pairs, sets, percent), "links")
         if found.isEmpty():
-            return components
+            break
         links = found if links is None else links.union(found)
-        compared = pairs if compared is None else compared.union(pairs)
         components = store(linked_components(links, "a", "b"), "components")
         rest = many.where("rank < centre").select("bucket", "node", "n_shingles", "rank").join(components, "node", "left")
         many = _with_centre(store(rest.withColumn("component", F.coalesce("component", "node")), "members"))
         pairs = _pairs(many.where("component <> c_component"), percent).distinct().join(compared, ["a", "b"], "left_anti")
+    apart = store(many.select("node", "component").distinct(), "apart")
+    if apart.isEmpty():
+        return components
+    pairs = _rare_pairs(sets.join(apart, "node", "left_semi"), apart, percent).join(compared, ["a", "b"], "left_anti")
+    found = store(_confirmed(store(pairs, "pairs"), sets, percent), "links")
+    if found.isEmpty():
+        return components
+    return store(linked_components(found if links is None else links.union(found), "a", "b"), "components")
 
 
 def _with_centre(members: DataFrame) -> DataFrame:

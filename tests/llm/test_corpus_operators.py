@@ -163,6 +163,16 @@ def test_near_duplicates_match_all_pairs(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_members_of_a_large_bucket_are_linked_past_its_centre(spark):
+    # Made-up bands: two alike texts meet only where ten others rank higher and resemble neither.
+    words = [f"w{i}" for i in range(40)]
+    rows = [(1, " ".join(words), 37, [1]), (2, " ".join([*words, "end"]), 38, [1])]
+    rows += [(i, " ".join(f"{w}x{i}" for w in words), 37, [1, 2, 3]) for i in range(3, 13)]
+    nodes = spark.createDataFrame(rows, "id bigint, text string, n_shingles bigint, bands array<bigint>")
+    components = near_duplicates._links(nodes.select("id", "text"), nodes.withColumnRenamed("id", "node"), 4, 80)
+    assert components is not None and {tuple(r) for r in components.select("node", "component").collect()} == {(1, 1), (2, 1)}
+
+
 def test_quality_figures_match_a_plain_count(odd, empty):
     texts = {i: t or "" for i, t, *_ in ODD}
     got = quality_bands.judge_quality(odd, tokenizer("piece_bpe_32k.model")).collect()
