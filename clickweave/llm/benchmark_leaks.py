@@ -3,7 +3,8 @@
 Words are reduced to a template: numbers, names and units become placeholders.
 Windows of template words are joined by hash with those of the benchmark. The
 values that stood in the placeholders then have to correspond: one value of the
-question always became the same value in the document.
+question always became the same value in the document. This is judged for each place where
+the question may stand, as a document can hold its template more than once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from clickweave.llm.words import Words, pieces, window_hashes, window_starts
 WIDTH = 5
 # Share of a question's windows that a document must hold, and of its slots that must correspond.
 MIN_COVERED, MIN_CONSISTENT = 0.5, 0.9
+# Windows whose places differ by up to half as many inserted or missing words still belong together.
+NEAR = 8
 
 _NUMBER = r"^[+-]?\p{N}[\p{N}.,:/]*\p{L}{0,3}$"
 _NAME = r"^\p{Lu}\p{Ll}+$"
@@ -84,11 +87,12 @@ def _windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
                 text, first, hashes = text[found], first[found], hashes[found]
             values = [template.values(i) for i in first.tolist()]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id").take(pa.array(text)), pa.array(hashes), pa.array(values, pa.list_(pa.string()))], ["id", "window", "slots"]
+                [piece.column("id").take(pa.array(text)), pa.array(hashes), pa.array(first - template.starts[text]), pa.array(values, pa.list_(pa.string()))],
+                ["id", "window", "place", "slots"],
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(windows, f"id {kind}, window bigint, slots array<string>")
+    return texts.mapInArrow(windows, f"id {kind}, window bigint, place bigint, slots array<string>")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
@@ -98,36 +102,43 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     windows that the document holds (at least ``MIN_COVERED``); ``consistent``, the
     share of the question's slot values that became one value (at least
     ``MIN_CONSISTENT``); and ``kind``: ``verbatim`` or, with other values in the
-    slots, ``reparameterised``. Null and empty texts and questions of fewer than
+    slots, ``reparameterised``. They describe the best of the question's occurrences:
+    windows at one distance from their place in the question, at about one
+    distance, or anywhere in the document. Null and empty texts and questions of fewer than
     five words match nothing. Rows that repeat an id count as one document or
     question; rows without an id are not reported.
     """
     items = _windows(benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")))
-    items = items.where("id is not null").select(F.col("id").alias("item"), "window", F.col("slots").alias("asked")).distinct()
+    items = items.where("id is not null").select(F.col("id").alias("item"), "window", F.col("place").alias("asked_at"), F.col("slots").alias("asked")).distinct()
     sizes = items.groupBy("item").agg(F.count_distinct("window").alias("n_windows"))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = _windows(texts, membership_filter(items, "window")).where("id is not null").join(items, "window")
-    found = found.groupBy("id", "item", "window", "slots", "asked").agg(F.lit(1).alias("one"))
+    start = F.col("place") - F.col("asked_at")
+    found = found.groupBy("id", "item", "window", "slots", "asked", start.alias("start")).agg(F.lit(1).alias("one"))
+    starts = (F.col("start"), F.floor(F.col("start") / NEAR), F.floor(F.col("start") / NEAR + 0.5), F.lit(0))
+    occurrences = F.array(*(F.struct(F.lit(i).alias("by"), at.cast("bigint").alias("at")) for i, at in enumerate(starts)))
+    found = found.withColumn("occurrence", F.explode(occurrences))
     # No slot counts as one slot that corresponds.
     pairs = F.when(F.size("asked") > 0, F.arrays_zip("asked", "slots")).otherwise(F.array(F.struct(F.lit("").alias("asked"), F.lit("").alias("slots"))))
-    slots = found.select("id", "item", "window", F.explode(pairs).alias("slot")).select("id", "item", "window", "slot.asked", "slot.slots")
-    per_slot = slots.groupBy("id", "item", "asked").agg(
+    slots = found.select("id", "item", "occurrence", "window", F.explode(pairs).alias("slot")).select("id", "item", "occurrence", "window", "slot.asked", "slot.slots")
+    per_slot = slots.groupBy("id", "item", "occurrence", "asked").agg(
         F.collect_set("window").alias("windows"), F.min("slots").alias("low"), F.max("slots").alias("high")
     )
-    judged = per_slot.groupBy("id", "item").agg(
+    judged = per_slot.groupBy("id", "item", "occurrence").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("n_found"),
         F.avg((F.col("low") == F.col("high")).cast("double")).alias("consistent"),
         F.max((F.col("asked") != F.col("low")) | (F.col("asked") != F.col("high"))).alias("changed"),
     )
-    return (
+    passed = (
         judged.join(sizes, "item")
         .withColumn("covered", F.col("n_found") / F.col("n_windows"))
         .where((F.col("covered") >= MIN_COVERED) & (F.col("consistent") >= MIN_CONSISTENT))
-        .select(
-            F.col("id").alias(id_column),
-            F.col("item").alias(item_column),
-            "covered",
-            "consistent",
-            F.when(F.col("changed"), "reparameterised").otherwise("verbatim").alias("kind"),
-        )
+    )
+    best = passed.groupBy("id", "item").agg(F.max(F.struct("covered", (~F.col("changed")).alias("verbatim"), "consistent")).alias("best"))
+    return best.select(
+        F.col("id").alias(id_column),
+        F.col("item").alias(item_column),
+        "best.covered",
+        "best.consistent",
+        F.when(F.col("best.verbatim"), "verbatim").otherwise("reparameterised").alias("kind"),
     )

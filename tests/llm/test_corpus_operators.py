@@ -205,6 +205,17 @@ def test_leaks_are_found_with_other_values_if_these_correspond(spark, odd, empty
     assert benchmark_leaks.find_leaks(odd, items.limit(0)).count() == 0
 
 
+def test_every_occurrence_of_a_question_is_judged_alone(spark):
+    # Made-up questions: one repeats its own template, the other stands in a worksheet with other values.
+    twice = "we know that Anna has 5 red apples and that Ben has 7 red apples"
+    once = "a train covers 12 km in one hour so how far does it get in 3 hours without a stop"
+    other = once.replace("12", "80").replace("3", "9")
+    told = [(1, twice), (2, f"{once} . {other}"), (3, f"{other} . {once.replace('12', '44')}")]
+    items = spark.createDataFrame([(1, twice), (2, once)], "item_id bigint, text string")
+    got = benchmark_leaks.find_leaks(spark.createDataFrame(told, "doc_id bigint, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.kind) for r in got} == {(1, 1, "verbatim"), (2, 2, "verbatim"), (3, 2, "reparameterised")}
+
+
 def test_totals_per_limit_match_truncated_lengths(odd):
     with open(tokenizer("byte_bpe_50k.tiktoken"), "rb") as file:
         encoding = length_histogram._encoding(file.read())
