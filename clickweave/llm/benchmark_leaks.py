@@ -5,11 +5,13 @@ Windows of template words are joined by hash with those of the benchmark. The
 values that stood in the placeholders then have to correspond: one value of the
 question always became the same value in the document. This is judged for each place where
 the question may stand, as a document can hold its template more than once.
+Windows that are mostly placeholders, and questions shorter than a window, say too
+little as templates and are compared word by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.storage import may_contain, membership_filter
+from clickweave.llm.storage import may_contain, membership_filter, store
 from clickweave.llm.words import Words, pieces, window_hashes, window_starts
 
 WIDTH = 5
@@ -58,15 +60,25 @@ class _Template:
         kept = filled[codes]
         self.starts = np.concatenate([[0], np.cumsum(kept)])[words.starts]
         self.codes, self.slots = codes[kept], slots[kept]
-        self.hashes = np.where(self.slots > 0, hashes[n + self.slots - 1], hashes[self.codes])
+        self.words = hashes[self.codes]
+        self.hashes = np.where(self.slots > 0, hashes[n + self.slots - 1], self.words)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, first word and hash of each window of which at most half are placeholders."""
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text, first word and hash of each window, and whether it is a template: at most half are placeholders."""
         firsts, counts = window_starts(self.starts, WIDTH)
-        hashes = window_hashes(self.hashes, WIDTH)[firsts].view(np.int64)
         filled = np.concatenate([[0], np.cumsum(self.slots > 0)])
         plain = filled[firsts + WIDTH] - filled[firsts] <= WIDTH // 2
-        return np.repeat(np.arange(len(counts)), counts)[plain], firsts[plain], hashes[plain]
+        hashes = np.where(plain, window_hashes(self.hashes, WIDTH)[firsts], window_hashes(self.words, WIDTH)[firsts])
+        return np.repeat(np.arange(len(counts)), counts), firsts, hashes.view(np.int64), plain
+
+    def sequences(self, width: int, whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The same for runs of ``width`` exact words, fewer than a window has; only whole texts if asked."""
+        firsts, counts = window_starts(self.starts, width)
+        text = np.repeat(np.arange(len(counts)), counts)
+        if whole:
+            alone = counts[text] == 1
+            text, firsts = text[alone], firsts[alone]
+        return text, firsts, window_hashes(self.words, width)[firsts].view(np.int64), np.zeros(len(text), bool)
 
     def values(self, first: int) -> list[str]:
         """What stands in a window's placeholders."""
@@ -74,64 +86,74 @@ class _Template:
         return pc.utf8_lower(self.bare.take(pa.array(self.codes[at]))).to_pylist()
 
 
-def _windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows of every text, or those that may be among the wanted ones."""
+def _windows(texts: DataFrame, wanted: np.ndarray | None = None, widths: Iterable[int] = range(1, WIDTH)) -> DataFrame:
+    """Windows of questions, or those of documents that may be among the wanted ones.
+
+    A question of one of the ``widths`` is one window; in documents all runs of so many words are.
+    """
+    widths = list(widths)
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             template = _Template(piece.column("text"))
-            text, first, hashes = template.windows()
+            kinds = [template.windows(), *(template.sequences(width, shared is None) for width in widths)]
+            width = np.repeat([WIDTH, *widths], [len(kind[0]) for kind in kinds])
+            text, first, hashes, plain = map(np.concatenate, zip(*kinds))
             if shared is not None:
                 found = may_contain(shared.value, hashes)
-                text, first, hashes = text[found], first[found], hashes[found]
-            values = [template.values(i) for i in first.tolist()]
+                text, first, hashes, plain, width = text[found], first[found], hashes[found], plain[found], width[found]
+            values = [template.values(i) if is_plain else [] for i, is_plain in zip(first.tolist(), plain.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id").take(pa.array(text)), pa.array(hashes), pa.array(first - template.starts[text]), pa.array(values, pa.list_(pa.string()))],
-                ["id", "window", "place", "slots"],
+                [piece.column("id").take(pa.array(text)), pa.array(hashes), pa.array(first - template.starts[text]), pa.array(plain), pa.array(width), pa.array(values, pa.list_(pa.string()))],
+                ["id", "window", "place", "plain", "width", "slots"],
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(windows, f"id {kind}, window bigint, place bigint, slots array<string>")
+    return texts.mapInArrow(windows, f"id {kind}, window bigint, place bigint, plain boolean, width bigint, slots array<string>")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Pairs of documents and benchmark questions they contain.
 
-    Returns the two id columns; ``covered``, the share of the question's template
-    windows that the document holds (at least ``MIN_COVERED``); ``consistent``, the
+    Returns the two id columns; ``covered``, the share of the question's
+    windows that the document holds, of all or of the templates among them,
+    whichever is higher (at least ``MIN_COVERED``); ``consistent``, the
     share of the question's slot values that became one value (at least
     ``MIN_CONSISTENT``); and ``kind``: ``verbatim`` or, with other values in the
     slots, ``reparameterised``. They describe the best of the question's occurrences:
     windows at one distance from their place in the question, at about one
-    distance, or anywhere in the document. Null and empty texts and questions of fewer than
-    five words match nothing. Rows that repeat an id count as one document or
+    distance, or anywhere in the document. Null and empty texts match nothing; a question of
+    fewer than five words matches where exactly these words stand. Rows that repeat an id count as one document or
     question; rows without an id are not reported.
     """
     items = _windows(benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")))
-    items = items.where("id is not null").select(F.col("id").alias("item"), "window", F.col("place").alias("asked_at"), F.col("slots").alias("asked")).distinct()
-    sizes = items.groupBy("item").agg(F.count_distinct("window").alias("n_windows"))
+    items = items.where("id is not null").select(F.col("id").alias("item"), "window", F.col("place").alias("asked_at"), "plain", "width", F.col("slots").alias("asked")).distinct()
+    items = store(items, "questions")
+    sizes = items.groupBy("item").agg(F.count_distinct("window").alias("n_windows"), F.count_distinct(F.when(F.col("plain"), F.col("window"))).alias("n_plain"))
+    widths = [row.width for row in items.where(F.col("width") < WIDTH).select("width").distinct().collect()]
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = _windows(texts, membership_filter(items, "window")).where("id is not null").join(items, "window")
+    found = _windows(texts, membership_filter(items, "window"), widths).where("id is not null").drop("plain", "width").join(items, "window")
     start = F.col("place") - F.col("asked_at")
-    found = found.groupBy("id", "item", "window", "slots", "asked", start.alias("start")).agg(F.lit(1).alias("one"))
+    found = found.groupBy("id", "item", "window", "plain", "slots", "asked", start.alias("start")).agg(F.lit(1).alias("one"))
     starts = (F.col("start"), F.floor(F.col("start") / NEAR), F.floor(F.col("start") / NEAR + 0.5), F.lit(0))
     occurrences = F.array(*(F.struct(F.lit(i).alias("by"), at.cast("bigint").alias("at")) for i, at in enumerate(starts)))
     found = found.withColumn("occurrence", F.explode(occurrences))
     # No slot counts as one slot that corresponds.
     pairs = F.when(F.size("asked") > 0, F.arrays_zip("asked", "slots")).otherwise(F.array(F.struct(F.lit("").alias("asked"), F.lit("").alias("slots"))))
-    slots = found.select("id", "item", "occurrence", "window", F.explode(pairs).alias("slot")).select("id", "item", "occurrence", "window", "slot.asked", "slot.slots")
+    slots = found.select("id", "item", "occurrence", "window", "plain", F.explode(pairs).alias("slot")).select("id", "item", "occurrence", "window", "plain", "slot.asked", "slot.slots")
     per_slot = slots.groupBy("id", "item", "occurrence", "asked").agg(
-        F.collect_set("window").alias("windows"), F.min("slots").alias("low"), F.max("slots").alias("high")
+        F.collect_set(F.struct("window", "plain")).alias("windows"), F.min("slots").alias("low"), F.max("slots").alias("high")
     )
     judged = per_slot.groupBy("id", "item", "occurrence").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("n_found"),
+        F.array_distinct(F.flatten(F.collect_list("windows"))).alias("found"),
         F.avg((F.col("low") == F.col("high")).cast("double")).alias("consistent"),
         F.max((F.col("asked") != F.col("low")) | (F.col("asked") != F.col("high"))).alias("changed"),
     )
+    templates = F.size(F.filter("found", lambda window: window.plain))
     passed = (
         judged.join(sizes, "item")
-        .withColumn("covered", F.col("n_found") / F.col("n_windows"))
+        .withColumn("covered", F.greatest(F.size("found") / F.col("n_windows"), templates / F.nullif("n_plain", F.lit(0))))
         .where((F.col("covered") >= MIN_COVERED) & (F.col("consistent") >= MIN_CONSISTENT))
     )
     best = passed.groupBy("id", "item").agg(F.max(F.struct("covered", (~F.col("changed")).alias("verbatim"), "consistent")).alias("best"))

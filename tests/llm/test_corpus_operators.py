@@ -216,6 +216,14 @@ def test_every_occurrence_of_a_question_is_judged_alone(spark):
     assert {(r.doc_id, r.item_id, r.kind) for r in got} == {(1, 1, "verbatim"), (2, 2, "verbatim"), (3, 2, "reparameterised")}
 
 
+def test_questions_of_numbers_and_short_ones_are_found_word_by_word(spark):
+    # Made-up questions.
+    items = spark.createDataFrame([(1, "Add 12 15 18 21 24 27"), (2, "Define entropy briefly")], "item_id bigint, text string")
+    told = [(1, "First task: add 12 15 18 21 24 27 and rest"), (2, "First task: add 13 16 19 22 25 28 and rest"), (3, "Please define entropy briefly."), (4, "Define entropy at length")]
+    got = benchmark_leaks.find_leaks(spark.createDataFrame(told, "doc_id bigint, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.kind) for r in got} == {(1, 1, "verbatim"), (3, 2, "verbatim")}
+
+
 def test_totals_per_limit_match_truncated_lengths(odd):
     with open(tokenizer("byte_bpe_50k.tiktoken"), "rb") as file:
         encoding = length_histogram._encoding(file.read())
