@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import benchmark_leaks, bpe_automaton, language_evidence, length_histogram, near_duplicates, ngram_model, quality_bands, toxicity, web_archive
+from clickweave.llm import (
+    benchmark_leaks,
+    bpe_automaton,
+    collocations,
+    importance_resampling,
+    language_evidence,
+    length_histogram,
+    near_duplicates,
+    ngram_model,
+    quality_bands,
+    toxicity,
+    web_archive,
+    winnowing,
+)
 from clickweave.session import new_work_dir
 from clickweave.sources.tables import load_table
 
@@ -74,3 +87,18 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document, encoded and decoded again."""
     return bpe_automaton.encode_documents(load_table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"), keep_ids=False)
+
+
+def rank_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of two and three words in every language."""
+    return collocations.collocations(load_table(spark, root, "documents"))
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, compared with an edited copy and with the next document."""
+    return winnowing.compare_neighbours(load_table(spark, root, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Draw the twentieth of all documents that is most like the benchmark questions."""
+    return importance_resampling.resample(load_table(spark, root, "documents"), load_table(spark, root, "benchmark"))
