@@ -4,7 +4,8 @@ Every run of ``GRAM`` tokens is hashed. Of every ``WINDOW`` neighbouring hashes
 the smallest is chosen, the last one where several are equal. Two texts that
 share ``GRAM + WINDOW - 1`` tokens in a row therefore share a chosen hash, and
 its positions tell where. A token is a run of up to 16 letters or digits, or any
-other visible character, so texts without spaces between words have many too.
+other visible character. In scripts without spaces between words that is every
+character.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The window is a power of two.
 GRAM, WINDOW = 5, 8
-_TOKEN = r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]{1,16}|\S"
+# Digits and the letters of alphabets that put spaces between words; U+0E00 begins with Thai.
+_TOKEN = r"[0-9a-z\u00C0-\u0DFF\uAC00-\uD7A3]{1,16}|\S"
 # Texts are cut into tokens in parts of up to so many characters, between words where there are spaces.
 _PART = r"(?s).{1,32768}(?!\S)|.{1,32768}"
 # Windows that are searched together; a hash and its place among them share 64 bits.
@@ -37,10 +40,14 @@ def _chosen(tokens: Column, first: Column) -> Column:
     packed = lambda i: gram(i).bitwiseAND(F.lit(-_PLACES)).bitwiseOR(_PLACES - 1 - i)
     last = F.least(F.size(tokens) - GRAM - first, F.lit(_SPAN + WINDOW - 2))
     grams = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), packed)
-    windows = lambda all_: F.sequence(F.lit(0), F.greatest(F.size(all_) - WINDOW, F.lit(0)))
-    smallest = lambda all_: F.transform(windows(all_), lambda i: F.least(*[F.get(all_, i + j) for j in range(WINDOW)]))
+    # From the smallest of each one value to that of two, of four and so on.
+    wider = lambda width: lambda all_: F.transform(all_, lambda x, i: F.least(x, F.get(all_, i + width)))
+    smallest = grams
+    for doublings in range(WINDOW.bit_length() - 1):
+        smallest = _once(smallest, wider(1 << doublings))
+    windows = F.slice(smallest, F.lit(1), F.greatest(last - WINDOW + 2, F.lit(1)))
     place = lambda x: first + (_PLACES - 1 - x.bitwiseAND(F.lit(_PLACES - 1))).cast("int")
-    return F.transform(F.array_distinct(_once(grams, smallest)), lambda x: F.struct(F.shiftright(x, 16).alias("hash"), place(x).alias("position")))
+    return F.transform(F.array_distinct(windows), lambda x: F.struct(F.shiftright(x, 16).alias("hash"), place(x).alias("position")))
 
 
 def fingerprint(text: Column) -> Column:
@@ -102,7 +109,7 @@ def with_next(documents: DataFrame, columns: Callable[[Column], dict[str, Column
     before = F.struct(F.pmod(own - 1, F.lit(len(borders))).alias("slice"), F.lit(True).alias("guest"))
     first = F.array_contains(F.from_json(F.lit(str(borders)), "array<bigint>"), key)
     sent = documents.select("id", "text", F.inline(F.when(first, F.array(home, before)).otherwise(F.array(home))))
-    computed = sent.repartition("slice").withColumns(columns(F.col("text")))
+    computed = sent.repartitionById(len(borders), F.col("slice")).withColumns(columns(F.col("text")))
     names = ["text", *columns(F.col("text"))]
     order = Window.partitionBy("slice").orderBy("guest", F.desc_nulls_last("id"), "text")
     return computed.withColumns({f"next_{name}": F.lead(name).over(order) for name in names}).where("not guest").drop("slice", "guest")
