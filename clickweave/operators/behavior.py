@@ -67,7 +67,7 @@ def funnel_reach(
     return reduce(DataFrame.unionByName, per_step).groupBy(*group_keys).agg(F.count(F.lit(1)).alias("users"))
 
 
-def _steps_wide(reach: DataFrame, steps, group_cols: list[str]) -> DataFrame:
+def funnel_rows(reach: DataFrame, steps, group_cols: list[str]) -> DataFrame:
     """One row per group, one column of users per step, then exploded back to step rows."""
     wide = reach.groupBy(*group_cols).agg(
         *[F.max(F.when(F.col("step") == i + 1, F.col("users"))).alias(f"s{i + 1}") for i in range(len(steps))]
@@ -94,7 +94,7 @@ def conversion_funnel(
     end: dt.datetime | None = None,
 ) -> DataFrame:
     """One row per step: event_type, users reaching it, conversion against step one."""
-    return _steps_wide(funnel_reach(serving, steps, start, end), list(steps), []).orderBy("step")
+    return funnel_rows(funnel_reach(serving, steps, start, end), list(steps), []).orderBy("step")
 
 
 def grouped_funnel(
@@ -103,7 +103,7 @@ def grouped_funnel(
     steps: list[str] | tuple[str, ...] = tuple(DEFAULT_FUNNEL),
 ) -> DataFrame:
     """The funnel per value of a per-user column (null a group); groups with a step-one user only."""
-    wide = _steps_wide(funnel_reach(serving, steps, group_col=group_col), list(steps), [group_col])
+    wide = funnel_rows(funnel_reach(serving, steps, group_col=group_col), list(steps), [group_col])
     return wide.where(F.col("conversion").isNotNull())
 
 

@@ -31,14 +31,15 @@ def payload(value: Column | str = "value") -> Column:
 
     ``from_json`` keeps the fields it read before a syntax error, so a
     truncated value would keep a prefix of its fields. The value is therefore
-    first checked to be one complete JSON object (``json_object_keys`` is null
-    otherwise); anything else gives a null struct.
+    first checked to be one complete JSON object; anything else gives a null struct.
     """
     c = F.col(value) if isinstance(value, str) else value
     text = c.cast("string")
-    # Text after the object, or a second one, would be ignored by both functions.
+    # JSON functions ignore what follows a complete value. Inside an array a second value
+    # shows, and inside an object a closing bracket or loose text does.
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(F.json_object_keys(text).isNotNull() & single, F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS))
+    closed = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(text.rlike(r"^\s*\{") & single & closed, F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS))
 
 
 def parse_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

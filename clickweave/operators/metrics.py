@@ -57,7 +57,8 @@ def label(name: str) -> Column:
 
 
 def full_match(c: Column, pattern: str) -> Column:
-    return c.rlike(f"^(?:{pattern})$")
+    """Whether the pattern matches the whole text, line breaks included."""
+    return c.rlike(rf"(?s)\A(?:{pattern})\z")
 
 
 def series_key() -> Column:

@@ -6,6 +6,8 @@ fixed by the sketch size, not by the data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,16 +49,18 @@ def approx_price_quantiles(serving_once: DataFrame) -> DataFrame:
 
 
 def approx_top_users(serving_once: DataFrame, share: float = 0.01) -> DataFrame:
-    """Users with at least ``share`` of all events, with their event counts.
+    """Users with at least ``share`` of all events, with estimates of their event counts.
 
-    Counts per user are aggregated partially in every task and merged, so no
-    task holds more than its own users; the total is one number brought to
-    the driver, and only heavy hitters reach the result. The counts are
-    exact, which is within any error bound.
+    Every task keeps a frequent-items sketch of a fixed number of users, and the
+    sketches are merged, so memory does not grow with the users. With 100 / share
+    users tracked, an estimate is off by less than a twentieth of ``share``. Users
+    a little below ``share`` are listed too; none below three quarters of it,
+    less that error, is.
     """
-    per_user = serving_once.groupBy("user_id").agg(F.count(F.lit(1)).alias("approx_events"))
-    total = per_user.agg(F.sum("approx_events")).first()[0] or 0
-    return per_user.where(F.col("approx_events") >= F.lit(float(share) * total))
+    most, tracked = math.ceil(2 / share), math.ceil(100 / share)
+    top = serving_once.agg(F.count(F.lit(1)).alias("n"), F.call_function("approx_top_k", F.col("user_id"), F.lit(most), F.lit(tracked)).alias("top"))
+    found = top.select("n", F.inline("top")).where(F.col("count") >= F.lit(0.75 * share) * F.col("n"))
+    return found.select(F.col("item").alias("user_id"), F.col("count").alias("approx_events"))
 
 
 def seeded_sample(df: DataFrame, fraction: float, seed: int, id_cols: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.session import new_work_dir
 from clickweave.sources.stream import stored_topic_stream
 from clickweave.sources.tables import load_users
+from clickweave.streaming import funnel as FN
 from clickweave.streaming import stateful as ST
 
 
@@ -67,3 +68,11 @@ def windowed_type_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_event_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per broker minute on the stream: events more than an hour late and the oldest of them."""
     return _run(spark, "late-audit", ST.late_event_audit(stored_topic_stream(spark, root)), ["minute_start"])
+
+
+def stream_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """The default conversion funnel, kept current on the stream by following every user's progress."""
+    work = new_work_dir(spark, "stream-funnel")
+    progress = FN.funnel_progress(stored_topic_stream(spark, root))
+    ST.run_until_drained(progress, "update", FN.keep_funnel(f"{work}/out"), f"{work}/checkpoint")
+    return FN.current_funnel(spark, f"{work}/out")

@@ -16,11 +16,19 @@ from pyspark.sql import types as T
 from clickweave.functions.timestamps import utc_date
 from clickweave.operators import dimension as D
 from clickweave.operators import maintenance as MT
+from clickweave.operators import erasure as X
+from clickweave.operators import revision as R
+from clickweave.operators import running_reports as RR
+from clickweave.operators.events import conform_serving, enrich_events, parse_events, quarantine_bad_events
+from clickweave.operators.layout import time_range_scan
 from clickweave.plans import serving as S
+from clickweave.plans.dimension import insert_missing_users
 from clickweave.schemas import ENRICHED_COLUMNS, USER_COLUMNS
 from clickweave.session import new_work_dir
 from clickweave.sinks.lakehouse import from_stored, lakehouse_append as append_batch, read_stored
+from clickweave.sinks.named import append_to_table, ensure_events_table, read_named
 from clickweave.sinks.serving import read_serving, serving_sorted_write as write_sorted
+from clickweave.sinks.versions import publish_first_version
 from clickweave.sources.stream import json_lines_stream, stored_topic_stream, topic_folder_stream
 from clickweave.sources.tables import load_table, load_user_signups, load_users
 from clickweave.streaming import ingest as I
@@ -86,6 +94,86 @@ def serving_sorted_write(spark: SparkSession, root: str) -> DataFrame:
     return read_serving(spark, f"{work}/serving")
 
 
+def serving_time_range_scan(
+    spark: SparkSession, root: str, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    """Rows of a time range in the sorted serving table, and the files and row groups that the scan can skip.
+
+    Without a range, it is the UTC day of the table's latest event.
+    """
+    path = f"{new_work_dir(spark, 'serving-range')}/serving"
+    write_sorted(S.serving(spark, root), path)
+    rows = read_serving(spark, path)
+    if start is None or end is None:
+        latest = rows.agg(F.unix_micros(F.date_trunc("day", F.max("event_time")))).first()[0] or 0
+        day = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest)
+        start, end = start or day, end or day + dt.timedelta(days=1)
+    return time_range_scan(spark, rows, path, start, end)
+
+
+def catalog_append(spark: SparkSession, root: str, database: str = "clickweave") -> DataFrame:
+    """Append the topic to a new catalog table, one broker day at a time, and read the table by its name."""
+    name = ensure_events_table(spark, database, f"events_{uuid.uuid4().hex[:12]}")
+    messages = _messages(spark, root)
+    for day in I.broker_days(messages):
+        batch = parse_events(messages.where(I.broker_day_filter(day)), keep=())
+        append_to_table(enrich_events(batch, load_users(spark, root)), name)
+    return read_named(spark, name)
+
+
+def revise_late_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic, apply all sign-ups, and fill in stored events of the users they add; lakehouse rows back.
+
+    Both tables are read through catalog views, which move to the revised rows at once.
+    """
+    tables = ingest_stored_topic(spark, root, "late-signups")
+    users = insert_missing_users(spark, root)
+    run = uuid.uuid4().hex[:12]
+    lakehouse, serving = f"lakehouse_{run}", f"serving_{run}"
+    publish_first_version(spark, lakehouse, tables.lakehouse, R.LAKEHOUSE_DDL)
+    publish_first_version(spark, serving, tables.serving, R.SERVING_DDL)
+    R.revise_lakehouse(spark, lakehouse, users, f"{tables.lakehouse}-revised")
+    R.revise_serving(spark, serving, users, f"{tables.serving}-revised")
+    return from_stored(spark.table(lakehouse))
+
+
+def incremental_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the per-type summary and the hourly series current, one broker day per batch; all touched rows per batch."""
+    path = f"{new_work_dir(spark, 'running-reports')}/reports"
+    messages = _messages(spark, root)
+    days = I.broker_days(messages)
+    for day in days:
+        batch = parse_events(messages.where(I.broker_day_filter(day)), keep=())
+        accepted, _ = conform_serving(enrich_events(batch, load_users(spark, root)))
+        RR.update_reports(accepted, path, (day - days[0]).days)
+    return RR.read_reports(spark, path)
+
+
+def erase_user_data(spark: SparkSession, root: str, users: tuple[str, ...] = ("usr_100",)) -> DataFrame:
+    """Erase the given users' events from a stored lakehouse, serving table and quarantine; rows of each before and after."""
+    tables = ingest_stored_topic(spark, root, "erase")
+    messages = _messages(spark, root)
+    quarantine = f"{tables.rejects}-messages"
+    quarantine_bad_events(messages).write.parquet(quarantine)
+
+    def sizes() -> dict[str, int]:
+        rows = {"lakehouse": read_stored(spark, tables.lakehouse), "serving": read_serving(spark, tables.serving)}
+        rows["quarantine"] = spark.read.schema(X.QUARANTINE_DDL).parquet(quarantine)
+        return {name: table.count() for name, table in rows.items()}
+
+    before, ids = sizes(), list(users)
+    erased = {
+        "lakehouse": X.erase_from_lakehouse(spark, tables.lakehouse, ids),
+        "serving": X.erase_from_serving(spark, tables.serving, ids),
+        "quarantine": X.erase_from_quarantine(spark, quarantine, messages, ids),
+    }
+    # Rejected rows are copies of lakehouse rows that the serving table could not hold.
+    X.erase_from_rejects(spark, tables.rejects, ids)
+    after = sizes()
+    report = [(name, before[name], erased[name], after[name]) for name in before]
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint")
+
+
 def lakehouse_scan(
     spark: SparkSession,
     root: str,

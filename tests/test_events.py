@@ -11,7 +11,7 @@ from clickweave.operators import reports as R
 from clickweave.operators.events import conform_serving, enrich_events, parse_events
 from clickweave.sinks.lakehouse import from_stored, lakehouse_append, read_stored
 from clickweave.sinks.topic import encode_events
-from tests.builders import GOLDEN_USERS, golden_messages, messages, users
+from tests.builders import GOLDEN_USERS, event_json, golden_messages, messages, users
 
 
 @pytest.fixture(scope="module")
@@ -173,3 +173,11 @@ def test_applying_signups_twice_adds_nothing(spark, tmp_path):
     table = {r.user_id: r for r in spark.read.schema(USERS_SCHEMA).parquet(path).collect()}
     assert len(table) == 5 and table["usr_2000"].username == "n2" and table["usr_2000"].is_premium is True
     assert table["usr_1001"].username == "u1" and table["usr_2000"].signup_timestamp is not None
+
+
+def test_only_a_single_json_object_is_read(spark):
+    good = event_json("e", "usr_1", "click", "2026-01-01T00:00:00Z")
+    bad = [good + tail for tail in ("]", "] x", "]{", "}", " x", ",", good, " " + good, "//")] + ["[" + good + "]", "[" + good, '"' + good, "x" + good, "1", "{", good[:-1]]
+    values = [good, f" \n{good}\t", "{}", *bad]
+    got = parse_events(messages(spark, values)).orderBy("offset").collect()
+    assert [r.event_id for r in got] == ["e", "e", *[None] * (len(bad) + 1)]

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickweave.operators import metrics as M
 
@@ -81,3 +82,10 @@ def test_metric_gaps_and_restarts(spark):
     restarts = M.container_restarts(df).collect()
     assert [(r.name, r.restarts, r.cpu_resets) for r in restarts] == [("a", 1, 1)]
     assert restarts[0].last_start == dt.datetime(1970, 1, 1, 0, 0, 50)
+
+
+def test_label_patterns_match_the_whole_value(spark):
+    values = ["web", "web\n", "a\nweb", "web2", "db"]
+    table = spark.createDataFrame([(v,) for v in values], "v string")
+    matching = lambda pattern: {r.v for r in table.where(M.full_match(F.col("v"), pattern)).collect()}
+    assert matching("web") == {"web"} and matching("web|db") == {"web", "db"} and matching(".*") == set(values)
