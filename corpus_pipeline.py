@@ -16,8 +16,13 @@ from clickweave.llm.storage import store
 from clickweave.sources.tables import load_table
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", how).select(docs.columns)
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Drop the documents with rejected ids; a row without an id stays.
+
+    The ids are stored first. Their measured size then decides whether the texts
+    have to be shuffled to apply them, and no other work runs beside that.
+    """
+    return docs.join(store(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,22 +33,22 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
         F.col("doc_id").alias("id"), "text", F.lower("lang").alias("declared"), nothing.alias("suffix"), nothing.alias("domain"), F.col("source").alias("host")
     )
     languages = language_evidence.identify_languages(evidence, likelihoods, LANGUAGES)
-    return _only(docs, languages.where("accepted").withColumnRenamed("id", "doc_id"))
+    return _without(docs, languages.where("not coalesce(accepted, false)").withColumnRenamed("id", "doc_id"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that pass the quality rules."""
-    return _only(docs, quality_bands.judge_quality(docs, tokenizer("piece_bpe_32k.model")).where("kept"))
+    return _without(docs, quality_bands.judge_quality(docs, tokenizer("piece_bpe_32k.model")).where("not kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of every group of near duplicates: at least 80 % of five-word shingles in common."""
-    return _only(docs, near_duplicates.near_duplicates(docs, width=5).where("kept"))
+    return _without(docs, near_duplicates.near_duplicates(docs, width=5).where("not kept"))
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark question."""
-    return _only(docs, benchmark_leaks.find_leaks(docs, load_table(spark, root, "benchmark")), "left_anti")
+    return _without(docs, benchmark_leaks.find_leaks(docs, load_table(spark, root, "benchmark")))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
