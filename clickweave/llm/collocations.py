@@ -27,9 +27,11 @@ from clickweave.operators.sequence import with_dense_index
 
 _GAPS, _BREAKS = b" \t", b".,;:!?" + ascii_set((0x0A, 0x0D))
 # Cells along a tile's side, and tiles along each side of the square that may be counted by address.
-SIDE, GRID = 1024, 4
+SIDE, GRID = 1024, 2
 # A tile is counted by address once a piece of text has a pair for so many of its cells.
 _CELLS_PER_PAIR = 64
+# Bytes of text whose words are counted at once.
+_PIECE_BYTES = 2 << 20
 _LOW, _HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
 
 
@@ -78,7 +80,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
     """Occurrences ``n`` of every word in every language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, piece_bytes=_PIECE_BYTES):
             words, distinct, langs, which = _words_by_lang(piece)
             lang, word = np.divmod(distinct, max(len(words.distinct), 1))
             columns = [pa.array(langs, pa.string()).take(pa.array(lang)), words.distinct.take(pa.array(word)).cast(pa.string()), pa.array(np.bincount(which, minlength=len(distinct)))]
@@ -144,7 +146,7 @@ def _count_pairs(texts: DataFrame, vocabulary: MappedTable, tables: tuple[Mapped
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _PairCounts()
-        for piece in pieces(batches):
+        for piece in pieces(batches, piece_bytes=_PIECE_BYTES):
             words, distinct, langs, which = _words_by_lang(piece)
             lang, word = np.divmod(distinct, max(len(words.distinct), 1))
             names = words.distinct.to_pylist()
