@@ -86,6 +86,10 @@ class _Template:
         return pc.utf8_lower(self.bare.take(pa.array(self.codes[at]))).to_pylist()
 
 
+# Bytes of text whose windows are built at once: every word opens up to five of them.
+_PIECE_BYTES = 4 << 20
+
+
 def _windows(texts: DataFrame, wanted: np.ndarray | None = None, widths: Iterable[int] = range(1, WIDTH)) -> DataFrame:
     """Windows of questions, or those of documents that may be among the wanted ones.
 
@@ -95,7 +99,7 @@ def _windows(texts: DataFrame, wanted: np.ndarray | None = None, widths: Iterabl
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, piece_bytes=_PIECE_BYTES):
             template = _Template(piece.column("text"))
             kinds = [template.windows(), *(template.sequences(width, shared is None) for width in widths)]
             width = np.repeat([WIDTH, *widths], [len(kind[0]) for kind in kinds])
