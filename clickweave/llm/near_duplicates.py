@@ -4,10 +4,10 @@ Each text's word shingles are hashed once. The range of the hashes is cut into
 bins, the smallest hash of a bin is one value of the signature, and an empty bin
 borrows the value of a bin that a fixed random sequence picks (optimal
 densification). Texts that agree on a band of values meet in a bucket. In a
-large bucket texts are compared with a centre first, which links the copies of
-one original with as many pairs as there are copies. Members that are still apart
-are compared if their rarest shingles allow the similarity, so that a passage that
-many texts share makes no pairs. Links are confirmed on the full sets.
+large bucket texts are compared with a centre only, which links the copies of
+one original with as many pairs as there are copies. Members that are then still
+apart are compared if their rarest shingles allow the similarity, so that a passage
+that many texts share makes no pairs. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ _BIN_SHIFT = np.uint64(64 - 7)
 _ATTEMPTS = 256
 # Members of a bucket that are all compared with each other: at most 28 pairs.
 SMALL_BUCKET = 8
+# Bands whose large buckets get a centre. Most copies meet their original in one of these; the last step finds the rest.
+CENTRE_BANDS = 8
 # Counters that tell rare shingles from common ones; shingles may share one.
 COUNTERS = 1 << 22
 
@@ -110,8 +112,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hits = []
-            for a, b in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist()):
-                one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            for a, b in zip(batch.column("one"), batch.column("other")):
+                one, other = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 common = len(np.intersect1d(one, other, assume_unique=True))
                 hits.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(hits, pa.bool_()))
@@ -127,8 +129,8 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for shingles in batch.column("shingles").to_pylist():
-                np.add.at(counts, _counters(np.frombuffer(shingles, np.uint64)), 1)
+            for shingles in batch.column("shingles"):
+                np.add.at(counts, _counters(np.frombuffer(shingles.as_buffer(), np.uint64)), 1)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
@@ -142,34 +144,37 @@ def _counters(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def _rare_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) from different components that can have ``percent`` % of their union in common.
 
     With the shingles of all sets in one order, two such sets have their first
     common shingle so early that enough others can follow it. Rare shingles come
-    first in that order, so few sets meet in one.
+    first in that order, so few sets meet in one. Of the sets that meet in one,
+    those outside its largest component are compared with the others: a group
+    that is linked already makes no pairs, however large it is.
     """
     counts = sets.sparkSession.sparkContext.broadcast(_shingle_counts(sets))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [[np.zeros(0, np.int64)] for _ in range(4)]
-            for node, packed in zip(batch.column("node").to_pylist(), batch.column("shingles").to_pylist()):
-                shingles = np.frombuffer(packed, np.uint64)
+            columns = [[np.zeros(0, np.int64)] for _ in range(5)]
+            for node, component, packed in zip(batch.column("node").to_pylist(), batch.column("component").to_pylist(), batch.column("shingles")):
+                shingles = np.frombuffer(packed.as_buffer(), np.uint64)
                 n, times = len(shingles), counts.value[_counters(shingles)]
                 first = np.lexsort((shingles, times))[: n - (percent * n + 99) // 100 + 1]
                 at = np.flatnonzero(times[first] > 1)
-                for column, values in zip(columns, (np.full(len(at), node), np.full(len(at), n), shingles[first[at]].view(np.int64), n - at)):
+                for column, values in zip(columns, (np.full(len(at), node), np.full(len(at), component), np.full(len(at), n), shingles[first[at]].view(np.int64), n - at)):
                     column.append(values)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["node", "n_shingles", "shingle", "left"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["node", "component", "n_shingles", "shingle", "left"])
 
-    rare = sets.mapInArrow(rarest, "node bigint, n_shingles bigint, shingle bigint, left bigint").join(components, "node")
-    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    rare = store(rare.join(mixed, "shingle"), "rare")
-    other = rare.select("shingle", F.col("node").alias("c"), F.col("n_shingles").alias("c_size"), F.col("left").alias("c_left"), F.col("component").alias("c_component"))
+    rare = store(sets.select("node", "component", "shingles").mapInArrow(rarest, "node bigint, component bigint, n_shingles bigint, shingle bigint, left bigint"), "rare")
+    sizes = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
+    met = store(rare.join(mixed.select("shingle", F.col("largest.component").alias("largest")), "shingle"), "met")
+    other = met.select("shingle", F.col("node").alias("c"), F.col("n_shingles").alias("c_size"), F.col("left").alias("c_left"), F.col("component").alias("c_component"))
     enough = (100 + percent) * F.least("left", "c_left") >= percent * (F.col("n_shingles") + F.col("c_size"))
-    met = rare.join(other, "shingle").where((F.col("node") < F.col("c")) & (F.col("component") != F.col("c_component")) & enough)
-    return met.select(F.col("node").alias("a"), F.col("c").alias("b")).distinct()
+    pairs = met.where("component <> largest").join(other, "shingle").where((F.col("component") != F.col("c_component")) & enough)
+    return pairs.select(F.least("node", "c").alias("a"), F.greatest("node", "c").alias("b")).distinct()
 
 
 def _links(texts: DataFrame, different: DataFrame, width: int, percent: int) -> DataFrame | None:
@@ -177,54 +182,45 @@ def _links(texts: DataFrame, different: DataFrame, width: int, percent: int) ->
 
     In a small bucket every two members are compared. In a larger one all members
     are compared with a centre: the member that meets the most texts in all
-    buckets, which is the original of a group of copies if it is there. Buckets
-    whose members then belong to different components get another centre, for as
-    long as that finds links. Members that are then left in different components
-    are compared wherever their rarest shingles allow a link.
+    buckets, which is the original of a group of copies if it is there. Members
+    of larger buckets that then belong to different components are compared
+    wherever their rarest shingles allow a link, so none is lost.
     """
-    buckets = different.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
+    buckets = different.select(F.posexplode("bands").alias("band", "bucket"), "node", "n_shingles")
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = store(buckets.join(shared, "bucket"), "buckets")
-    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    met = store(members.groupBy("node").agg(F.sum("n").alias("met"), F.max("n").alias("largest")), "met")
     sets = store(_full_sets(texts, met.select("node"), width), "shingles")
     few = members.where(F.col("n") <= SMALL_BUCKET)
-    many = members.where(F.col("n") > SMALL_BUCKET).join(met, "node").select("bucket", "node", "n_shingles", F.struct("met", "node", "n_shingles").alias("rank"))
-    many = _with_centre(store(many.withColumn("component", F.col("node")), "members"))
     other = few.select("bucket", F.col("node").alias("c"), F.col("n_shingles").alias("c_size"))
-    pairs = _pairs(few.join(other, "bucket").where("node < c"), percent).union(_pairs(many, percent)).distinct()
-    links, compared, components = None, None, None
-    while True:
-        pairs = store(pairs, "pairs")
-        compared = pairs if compared is None else compared.union(pairs)
-        found = store(_confirmed(pairs, sets, percent), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        components = store(linked_components(links, "a", "b"), "components")
-        rest = many.where("rank < centre").select("bucket", "node", "n_shingles", "rank").join(components, "node", "left")
-        many = _with_centre(store(rest.withColumn("component", F.coalesce("component", "node")), "members"))
-        pairs = _pairs(many.where("component <> c_component"), percent).distinct().join(compared, ["a", "b"], "left_anti")
-    apart = store(many.select("node", "component").distinct(), "apart")
+    many = members.where((F.col("n") > SMALL_BUCKET) & (F.col("band") < CENTRE_BANDS)).join(met.select("node", "met"), "node")
+    centres = many.groupBy("bucket").agg(F.max(F.struct("met", "node", "n_shingles")).alias("top"))
+    centres = centres.select("bucket", F.col("top.node").alias("c"), F.col("top.n_shingles").alias("c_size"))
+    pairs = _pairs(few.join(other, "bucket").where("node < c"), percent).union(_pairs(many.join(centres, "bucket"), percent))
+    pairs = store(pairs.distinct(), "pairs")
+    links = store(_confirmed(pairs, sets, percent), "links")
+    components = None if links.isEmpty() else store(linked_components(links, "a", "b"), "components")
+
+    crowded = different.join(met.where(F.col("largest") > SMALL_BUCKET), "node", "left_semi").select("node", "bands")
+    if components is not None:
+        crowded = crowded.join(components, "node", "left")
+    own = F.coalesce("component", "node") if components is not None else F.col("node")
+    crowded = store(crowded.select("node", "bands", own.alias("component")), "crowded")
+    places = crowded.select("node", "component", F.explode("bands").alias("bucket"))
+    mixed = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.where((F.col("n") > 1) & (F.col("low") < F.col("high"))).select("bucket")
+    apart = store(places.join(mixed, "bucket", "left_semi").select("node", "component").distinct(), "apart")
     if apart.isEmpty():
         return components
-    pairs = _rare_pairs(sets.join(apart, "node", "left_semi"), apart, percent).join(compared, ["a", "b"], "left_anti")
+    pairs = _rare_pairs(store(sets.join(apart, "node"), "apart-sets"), percent).join(pairs, ["a", "b"], "left_anti")
     found = store(_confirmed(store(pairs, "pairs"), sets, percent), "links")
     if found.isEmpty():
         return components
-    return store(linked_components(found if links is None else links.union(found), "a", "b"), "components")
-
-
-def _with_centre(members: DataFrame) -> DataFrame:
-    """Every member with its bucket's highest-ranked one, in buckets of more than one component."""
-    centres = members.groupBy("bucket").agg(F.max(F.struct("rank", "component")).alias("top"), F.min("component").alias("low"), F.max("component").alias("high"))
-    centres = centres.where("low < high").select(
-        "bucket", F.col("top.rank").alias("centre"), F.col("top.rank.node").alias("c"), F.col("top.rank.n_shingles").alias("c_size"), F.col("top.component").alias("c_component")
-    )
-    return members.join(centres, "bucket")
+    return store(linked_components(links.union(found), "a", "b"), "components")
 
 
 def _pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of members with their centres ``c`` whose sizes allow the similarity."""
+    """Pairs (a, b) of members with their partners ``c`` whose sizes allow the similarity."""
     possible = 100 * F.least("n_shingles", "c_size") >= percent * F.greatest("n_shingles", "c_size")
     return members.where((F.col("node") != F.col("c")) & possible).select(F.least("node", "c").alias("a"), F.greatest("node", "c").alias("b"))
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Bytes of text that are split at once; bounds the arrays a task holds.
-PIECE_BYTES = 12 << 20
+PIECE_BYTES = 4 << 20
 
 
 def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -173,6 +173,22 @@ def test_members_of_a_large_bucket_are_linked_past_its_centre(spark):
     assert components is not None and {tuple(r) for r in components.select("node", "component").collect()} == {(1, 1), (2, 1)}
 
 
+def test_large_groups_lose_no_link(spark):
+    # Made-up texts: many copies of one base at about 80 % similarity to each other, and many that only share a passage.
+    random.seed(11)
+    words = [f"w{i}" for i in range(2000)]
+    base, passage, rows = random.choices(words, k=60), random.choices(words, k=45), []
+    for i in range(160):
+        copy = list(base)
+        for _ in range(random.choice([1, 1, 2])):
+            copy[random.randrange(60)] = random.choice(words)
+        rows.append((i, " ".join(copy)))
+    for i in range(160, 260):
+        rows.append((i, " ".join(passage + random.choices(words, k=random.choice([5, 5, 14])))))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == plain_groups(rows)
+
+
 def test_quality_figures_match_a_plain_count(odd, empty):
     texts = {i: t or "" for i, t, *_ in ODD}
     got = quality_bands.judge_quality(odd, tokenizer("piece_bpe_32k.model")).collect()
