@@ -6,7 +6,8 @@ values that stood in the placeholders then have to correspond: one value of the
 question always became the same value in the document. This is judged for each place where
 the question may stand, as a document can hold its template more than once.
 Windows that are mostly placeholders, and questions shorter than a window, say too
-little as templates and are compared word by word.
+little as templates and are compared word by word. So are all windows of questions with
+placeholders once more, as a name is not always written or placed so that it can be told.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from clickweave.llm.words import Words, pieces, window_hashes, window_starts
 WIDTH = 5
 # Share of a question's windows that a document must hold, and of its slots that must correspond.
 MIN_COVERED, MIN_CONSISTENT = 0.5, 0.9
+# Share of a question's windows that count without placeholders, word by word.
+MIN_LITERAL = 0.8
 # Windows whose places differ by up to half as many inserted or missing words still belong together.
 NEAR = 8
 
@@ -71,6 +74,16 @@ class _Template:
         hashes = np.where(plain, window_hashes(self.hashes, WIDTH)[firsts], window_hashes(self.words, WIDTH)[firsts])
         return np.repeat(np.arange(len(counts)), counts), firsts, hashes.view(np.int64), plain
 
+    def literal_windows(self, whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The exact words of each window that has a template as well; of all windows of texts with placeholders if asked."""
+        firsts, counts = window_starts(self.starts, WIDTH)
+        text = np.repeat(np.arange(len(counts)), counts)
+        filled = np.concatenate([[0], np.cumsum(self.slots > 0)])
+        slots = filled[firsts + WIDTH] - filled[firsts]
+        chosen = np.diff(filled[self.starts])[text] > 0 if whole else (slots > 0) & (slots <= WIDTH // 2)
+        text, firsts = text[chosen], firsts[chosen]
+        return text, firsts, window_hashes(self.words, WIDTH)[firsts].view(np.int64), np.zeros(len(text), bool)
+
     def sequences(self, width: int, whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The same for runs of ``width`` exact words, fewer than a window has; only whole texts if asked."""
         firsts, counts = window_starts(self.starts, width)
@@ -101,20 +114,22 @@ def _windows(texts: DataFrame, wanted: np.ndarray | None = None, widths: Iterabl
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, piece_bytes=_PIECE_BYTES):
             template = _Template(piece.column("text"))
-            kinds = [template.windows(), *(template.sequences(width, shared is None) for width in widths)]
-            width = np.repeat([WIDTH, *widths], [len(kind[0]) for kind in kinds])
+            kinds = [template.windows(), template.literal_windows(shared is None), *(template.sequences(width, shared is None) for width in widths)]
+            width = np.repeat([WIDTH, WIDTH, *widths], [len(kind[0]) for kind in kinds])
+            literal = np.repeat([False, True, *(False for _ in widths)], [len(kind[0]) for kind in kinds])
             text, first, hashes, plain = map(np.concatenate, zip(*kinds))
             if shared is not None:
                 found = may_contain(shared.value, hashes)
                 text, first, hashes, plain, width = text[found], first[found], hashes[found], plain[found], width[found]
+                literal = literal[found]
             values = [template.values(i) if is_plain else [] for i, is_plain in zip(first.tolist(), plain.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id").take(pa.array(text)), pa.array(hashes), pa.array(first - template.starts[text]), pa.array(plain), pa.array(width), pa.array(values, pa.list_(pa.string()))],
-                ["id", "window", "place", "plain", "width", "slots"],
+                [piece.column("id").take(pa.array(text)), pa.array(hashes), pa.array(first - template.starts[text]), pa.array(plain), pa.array(literal), pa.array(width), pa.array(values, pa.list_(pa.string()))],
+                ["id", "window", "place", "plain", "literal", "width", "slots"],
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(windows, f"id {kind}, window bigint, place bigint, plain boolean, width bigint, slots array<string>")
+    return texts.mapInArrow(windows, f"id {kind}, window bigint, place bigint, plain boolean, literal boolean, width bigint, slots array<string>")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
@@ -122,7 +137,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     Returns the two id columns; ``covered``, the share of the question's
     windows that the document holds, of all or of the templates among them,
-    whichever is higher (at least ``MIN_COVERED``); ``consistent``, the
+    whichever is higher (at least ``MIN_COVERED``, or ``MIN_LITERAL`` word by word); ``consistent``, the
     share of the question's slot values that became one value (at least
     ``MIN_CONSISTENT``); and ``kind``: ``verbatim`` or, with other values in the
     slots, ``reparameterised``. They describe the best of the question's occurrences:
@@ -132,12 +147,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     question; rows without an id are not reported.
     """
     items = _windows(benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")))
-    items = items.where("id is not null").select(F.col("id").alias("item"), "window", F.col("place").alias("asked_at"), "plain", "width", F.col("slots").alias("asked")).distinct()
+    items = items.where("id is not null").select(F.struct("id", "literal").alias("item"), "window", F.col("place").alias("asked_at"), "plain", "width", F.col("slots").alias("asked")).distinct()
     items = store(items, "questions")
     sizes = items.groupBy("item").agg(F.count_distinct("window").alias("n_windows"), F.count_distinct(F.when(F.col("plain"), F.col("window"))).alias("n_plain"))
     widths = [row.width for row in items.where(F.col("width") < WIDTH).select("width").distinct().collect()]
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = _windows(texts, membership_filter(items, "window"), widths).where("id is not null").drop("plain", "width").join(items, "window")
+    found = _windows(texts, membership_filter(items, "window"), widths).where("id is not null").drop("plain", "literal", "width").join(items, "window")
     start = F.col("place") - F.col("asked_at")
     found = found.groupBy("id", "item", "window", "plain", "slots", "asked", start.alias("start")).agg(F.lit(1).alias("one"))
     starts = (F.col("start"), F.floor(F.col("start") / NEAR), F.floor(F.col("start") / NEAR + 0.5), F.lit(0))
@@ -158,9 +173,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     passed = (
         judged.join(sizes, "item")
         .withColumn("covered", F.greatest(F.size("found") / F.col("n_windows"), templates / F.nullif("n_plain", F.lit(0))))
-        .where((F.col("covered") >= MIN_COVERED) & (F.col("consistent") >= MIN_CONSISTENT))
+        .where((F.col("covered") >= F.when(F.col("item.literal"), MIN_LITERAL).otherwise(MIN_COVERED)) & (F.col("consistent") >= MIN_CONSISTENT))
     )
-    best = passed.groupBy("id", "item").agg(F.max(F.struct("covered", (~F.col("changed")).alias("verbatim"), "consistent")).alias("best"))
+    best = passed.groupBy("id", F.col("item.id").alias("item")).agg(F.max(F.struct("covered", (~F.col("changed")).alias("verbatim"), "consistent")).alias("best"))
     return best.select(
         F.col("id").alias(id_column),
         F.col("item").alias(item_column),

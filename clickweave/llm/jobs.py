@@ -63,7 +63,7 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality figures and verdict of every document."""
-    return quality_bands.judge_quality(load_table(spark, root, "documents"), tokenizer("piece_bpe_32k.model"))
+    return quality_bands.judge_quality(load_table(spark, root, "documents"), tokenizer("piece_bpe_32k.model"), tokenizer("byte_bpe_multi_50k.tiktoken"))
 
 
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,9 @@ MAX_EVIDENCE = 60.0
 PRIOR_WEIGHT = 5.0
 # A text is accepted if its language is at least this likely.
 MIN_CONFIDENCE = 0.6
+# A text is in none of the languages if its letter groups are on average e^3 (20) times
+# less likely than in a language's own texts, and more in short texts, where chance weighs more.
+MAX_SURPRISE, CHANCE = 3.0, 4.0
 
 _HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
 _DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", re.IGNORECASE)
@@ -58,7 +61,7 @@ def learn_letter_groups(documents: DataFrame, languages: list[str], text_column:
 
     rows = documents.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"))
     counted = rows.mapInArrow(count, "language bigint, group bigint, n bigint").groupBy("language", "group").agg(F.sum("n"))
-    total = np.full((len(languages), GROUPS), 0.5)
+    total = np.full((len(languages), GROUPS), 0.05)
     for language, group, n in counted.collect():
         total[language, group] += n
     return np.log(total / total.sum(axis=1, keepdims=True))
@@ -81,7 +84,10 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def _text_evidence(rows: DataFrame, likelihoods: np.ndarray) -> DataFrame:
-    """Replaces the text by its tempered log-likelihoods per language and the shares they give alone."""
+    """Replaces the text by its tempered log-likelihoods per language, the shares they give alone, and whether any language fits."""
+    chances = np.exp(likelihoods)
+    usual = (chances * likelihoods).sum(axis=1)
+    spread = np.sqrt((chances * likelihoods**2).sum(axis=1) - usual**2)
     shared = rows.sparkSession.sparkContext.broadcast(likelihoods.T.astype(np.float32))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,12 +96,14 @@ def _text_evidence(rows: DataFrame, likelihoods: np.ndarray) -> DataFrame:
             n = np.diff(starts)
             sums = np.stack([np.diff(np.concatenate([[0.0], np.cumsum(column[codes], dtype=np.float64)])[starts]) for column in shared.value.T], axis=1)
             logs = sums * (np.minimum(n, MAX_EVIDENCE) / np.maximum(n, 1))[:, None]
+            each = sums / np.maximum(n, 1)[:, None]
+            fits = (each >= usual - MAX_SURPRISE - CHANCE * spread / np.sqrt(np.maximum(n, 1))[:, None]).any(axis=1)
             shares = np.exp(logs - logs.max(axis=1, keepdims=True))
             shares /= shares.sum(axis=1, keepdims=True)
             lists = [pa.array(list(x), pa.list_(pa.float64())) for x in (logs, shares)]
-            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in KEPT), *lists], [*KEPT, "logs", "shares"])
+            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in KEPT), *lists, pa.array(fits)], [*KEPT, "logs", "shares", "fits"])
 
-    return rows.select(*KEPT, "text").mapInArrow(weigh, "id bigint, declared string, suffix string, domain string, host string, logs array<double>, shares array<double>")
+    return rows.select(*KEPT, "text").mapInArrow(weigh, "id bigint, declared string, suffix string, domain string, host string, logs array<double>, shares array<double>, fits boolean")
 
 
 KEPT = ["id", "declared", "suffix", "domain", "host"]
@@ -106,7 +114,8 @@ def identify_languages(rows: DataFrame, likelihoods: np.ndarray, languages: list
 
     Returns per row ``id``, ``language``, ``confidence`` (its posterior
     probability), ``text_language`` (by the text alone), ``declared``, ``host`` and
-    ``accepted`` (a confidence of at least ``MIN_CONFIDENCE``). Null or empty
+    ``accepted`` (a confidence of at least ``MIN_CONFIDENCE``, and a text that is
+    not too unlikely in every language). Null or empty
     evidence says nothing: without any, the most frequent language results. A
     text without letters is not accepted. Repeated rows and null ids stay.
     """
@@ -140,7 +149,7 @@ def identify_languages(rows: DataFrame, likelihoods: np.ndarray, languages: list
     says = lambda column, i: F.coalesce(F.col(f"{column}_says")[i], F.lit(0.0))
     posterior = F.array(*(F.log(prior(i)) + F.col("logs")[i] + says("declared", i) + says("suffix", i) for i in numbers))
     names = F.array(*map(F.lit, languages))
-    scored = joined.select("id", "declared", "host", "logs", posterior.alias("posterior")).withColumn("best", F.array_max("posterior"))
+    scored = joined.select("id", "declared", "host", "logs", "fits", posterior.alias("posterior")).withColumn("best", F.array_max("posterior"))
     spread = F.aggregate(F.transform("posterior", lambda x: F.exp(x - F.col("best"))), F.lit(0.0), lambda a, x: a + x)
     name = lambda values: names[(F.array_position(values, F.array_max(values)) - 1).cast("int")]
     has_text = F.array_min("logs") < 0
@@ -151,5 +160,5 @@ def identify_languages(rows: DataFrame, likelihoods: np.ndarray, languages: list
         F.when(has_text, name("logs")).alias("text_language"),
         "declared",
         "host",
-        (has_text & (1 / spread >= MIN_CONFIDENCE)).alias("accepted"),
+        (has_text & F.col("fits") & (1 / spread >= MIN_CONFIDENCE)).alias("accepted"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,25 +16,41 @@ from clickweave.llm.storage import store
 
 # The split pattern that belongs to the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern takes it. It is matched with a look ahead, which the
+# tokenizer can't do over very long runs, so these are cut out first.
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _BLOCK = 4096
 
 
 @lru_cache(maxsize=4)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
+
+
+def count_tokens(text: str, ranks: bytes) -> int:
+    """Tokens of a text. A long gap is one piece, but its last character goes with the word behind it."""
+    encoding, n, start = _encoding(ranks), 0, 0
+    if len(text) < 10_000:
+        return len(encoding.encode_ordinary(text))
+    for gap in _LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        n += len(encoding.encode_ordinary(text[start : gap.start()]))
+        n += len(_encoding(ranks, "(?s:.+)").encode_ordinary(text[gap.start() : end]))
+        start = end
+    return n + len(encoding.encode_ordinary(text[start:]))
 
 
 def length_histogram(documents: DataFrame, ranks_path: str, text_column: str = "text") -> DataFrame:
-    """Documents per encoded length: ``n_tokens``, ``documents``. Null texts have length 0."""
+    """Documents per encoded length: ``n_tokens``, ``documents``. Null texts have length 0; repeated rows count each."""
     with open(ranks_path, "rb") as file:
         ranks = file.read()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, counts = _encoding(ranks), {}
+        counts = {}
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                n = len(encoding.encode_ordinary(text)) if text else 0
+                n = count_tokens(text or "", ranks)
                 counts[n] = counts.get(n, 0) + 1
         yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], ["n_tokens", "documents"])
 

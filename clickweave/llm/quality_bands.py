@@ -3,6 +3,8 @@
 Running text costs few tokens per character and uses many different tokens.
 Text that a vocabulary has to spell out in small pieces or single bytes, or that
 repeats a handful of tokens, is markup, debris or a list rather than prose.
+How many characters a token usually has differs from language to language, so each
+language's own texts set the band for it.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from clickweave.llm.length_histogram import count_tokens
+from clickweave.llm.storage import store
 from clickweave.llm.words import Words, mix, pieces, sums_between, window_hashes, window_starts
 
 _SYMBOLS = "[#*$%&|<>]"
@@ -53,9 +57,14 @@ _SCRIPTS = {
     "other": "[Ͱ-Ͽ԰-᷿Ⰰ-ⷿꀀ-꯿]",
 }
 
-# Texts with fewer tokens are too short to judge by their tokens.
+# Texts with fewer tokens are too short for the bands of their script.
 MIN_TOKENS = 50
 
+# How far below its language's median a text's characters per token may lie, in distances
+# from the median to the upper quartile. Debris lies below, so the upper half tells how far
+# good texts spread; that is taken as at least a hundredth of the median.
+MAX_DISTANCE, MIN_SPREAD = 4.0, 0.01
+
 
 @lru_cache(maxsize=4)
 def _processor(model: bytes) -> tuple[SentencePieceProcessor, np.ndarray]:
@@ -83,6 +92,11 @@ def _token_figures(words: Words, model: bytes) -> tuple[np.ndarray, np.ndarray,
     return words.sums(lengths), words.sums(of_bytes), entropy
 
 
+def _fertility(words: Words, ranks: bytes) -> np.ndarray:
+    """Tokens of every text in a byte-level vocabulary, each word with a space before it."""
+    return words.sums(np.fromiter((count_tokens(f" {word}", ranks) for word in words.distinct.to_pylist()), np.int64, len(words.distinct)))
+
+
 def _repeated_words(words: Words, width: int = 5) -> np.ndarray:
     """Per text, words inside a window of ``width`` words that the text holds at least twice."""
     positions, counts = window_starts(words.starts, width)
@@ -112,21 +126,30 @@ def _matches(words: Words, pattern: str) -> np.ndarray:
     return words.sums(pc.count_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False).astype(np.int64))
 
 
-def judge_quality(documents: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def judge_quality(
+    documents: DataFrame, model_path: str, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang"
+) -> DataFrame:
     """Measure every whole text and decide whether it is kept.
 
-    ``model_path`` is a sentencepiece vocabulary with byte fallback. Returns one
+    ``model_path`` is a sentencepiece vocabulary with byte fallback, ``ranks_path``
+    a byte-level rank file for many languages. Returns one
     row per input row: the id column; ``n_words``; ``word_chars`` (code points in
     words); ``n_symbols`` (mark-up signs); ``n_dup_lines`` (lines with a word that
     equal an earlier line); ``n_repeat_words`` (words in five-word windows that
     occur twice or more); ``base_failed`` (under 10 words, or over a fifth of them
     repeated); ``script``, ``chars_per_token``, ``byte_share`` and
-    ``entropy_share`` (null without words); and ``kept``: not ``base_failed``, and
+    ``entropy_share`` (null without words); ``wide_chars_per_token``, by the rank
+    file; ``least_chars_per_token``, its lowest value for the text's language and length;
+    and ``kept``: not ``base_failed``, not below that value, and
     within the script's band if the text has at least ``MIN_TOKENS`` tokens.
+    The lowest values come from all texts of a language that pass the base rules. Texts
+    without a language, or in tables without that column, are grouped by script.
     A null text has no words and is not kept. Repeated rows and null ids stay.
     """
     with open(model_path, "rb") as file:
         model = file.read()
+    with open(ranks_path, "rb") as file:
+        ranks = file.read()
     kind = documents.schema[id_column].dataType.simpleString()
     scripts = list(BANDS)
     bands = np.array([[b.min_chars_per_token, b.max_chars_per_token, b.max_byte_share, b.min_entropy_share] for b in BANDS.values()])
@@ -147,24 +170,37 @@ def judge_quality(documents: DataFrame, model_path: str, id_column: str = "doc_i
             low, high, most_bytes, least_entropy = bands[script].T
             inside = (per_token >= low) & (per_token <= high) & (byte_share <= most_bytes) & (entropy_share >= least_entropy)
             empty = tokens == 0
+            wide = _fertility(words, ranks)
             yield pa.RecordBatch.from_arrays(
                 [
                     piece.column("id"),
+                    piece.column("language"),
                     *(pa.array(x, pa.int64()) for x in (n, chars, _matches(words, _SYMBOLS), _repeated_lines(texts), repeated)),
                     pa.array(failed),
                     pa.array(np.array(scripts, object)[script], pa.string(), mask=empty),
-                    *(pa.array(x, pa.float64(), mask=empty) for x in (per_token, byte_share, entropy_share)),
+                    *(pa.array(x, pa.float64(), mask=empty) for x in (per_token, byte_share, entropy_share, chars / np.maximum(wide, 1))),
+                    pa.array(wide),
                     pa.array(~failed & (inside | (tokens < MIN_TOKENS))),
                 ],
                 COLUMNS,
             )
 
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(judge, f"id {kind}, {_FIGURES}").withColumnRenamed("id", id_column)
+    language = F.lower(F.col(language_column).cast("string")) if language_column in documents.columns else F.lit(None).cast("string")
+    rows = documents.select(F.col(id_column).alias("id"), language.alias("language"), F.col(text_column).alias("text"))
+    measured = store(rows.mapInArrow(judge, f"id {kind}, {_FIGURES}").withColumn("language", F.coalesce("language", "script", F.lit(""))), "quality")
+    quartiles = F.percentile_approx("wide_chars_per_token", [0.5, 0.75])
+    usual = measured.where("not base_failed").groupBy("language").agg(quartiles.alias("usual"), F.percentile_approx("wide_tokens", 0.5).alias("usual_tokens"))
+    spread = F.greatest(F.col("usual")[1] - F.col("usual")[0], MIN_SPREAD * F.col("usual")[0])
+    # Chance moves the mean of a shorter text further.
+    chance = F.greatest(F.lit(1.0), F.sqrt(F.col("usual_tokens") / F.greatest("wide_tokens", F.lit(1))))
+    judged = measured.join(usual, "language", "left").withColumn("least_chars_per_token", F.col("usual")[0] - MAX_DISTANCE * spread * chance)
+    kept = F.col("kept") & F.coalesce(F.col("wide_chars_per_token") >= F.col("least_chars_per_token"), F.lit(True))
+    return judged.withColumn("kept", kept).select(F.col("id").alias(id_column), *RESULT)
 
 
 _FIGURES = (
-    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, "
-    "script string, chars_per_token double, byte_share double, entropy_share double, kept boolean"
+    "language string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, "
+    "script string, chars_per_token double, byte_share double, entropy_share double, wide_chars_per_token double, wide_tokens bigint, kept boolean"
 )
 COLUMNS = ["id", *(column.split()[0] for column in _FIGURES.split(", "))]
+RESULT = [*(c for c in COLUMNS if c not in ("id", "language", "wide_tokens", "kept")), "least_chars_per_token", "kept"]

@@ -26,11 +26,14 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ``messages`` has ``tree``, ``node``, ``parent``, ``role``, ``text`` and
     ``score``. A message whose parent is null or missing starts a branch. Branches
     are ranked by mean score (null counts as 0), then by more messages, then by
-    the last node. Returns ``tree``, ``leaf``, ``rank``, ``position`` (from 0 at the
+    the last node. Nodes are told apart within their tree. Of messages that repeat a
+    node, the first by parent, role, text and score counts; those without a node are left out. Returns ``tree``, ``leaf``, ``rank``, ``position`` (from 0 at the
     root), ``role`` and ``text``. Replies that answer each other in a circle raise
     an error.
     """
-    messages = store(messages.select("tree", "node", "parent", "role", "text", "score"), "messages")
+    once = messages.where("node is not null").groupBy("tree", "node").agg(F.min(F.struct("parent", "role", "text", "score")).alias("said"))
+    parent = F.when(F.col("said.parent").isNotNull(), F.struct("tree", F.col("said.parent").alias("node")))
+    messages = store(once.select("tree", F.struct("tree", "node").alias("node"), parent.alias("parent"), "said.role", "said.text", "said.score"), "messages")
     nodes = messages.select("node")
     up = messages.select("node", F.col("parent").alias("above")).join(nodes.withColumnRenamed("node", "above"), "above", "left_semi")
     up = store(up.select("node", "above"), "parents")
@@ -53,7 +56,7 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     return (
         paths.join(chosen.select("leaf", "rank", "top"), "leaf")
         .join(messages.select("tree", "node", "role", "text"), "node")
-        .select("tree", "leaf", "rank", (F.col("top") - F.col("height")).alias("position"), "role", "text")
+        .select("tree", F.col("leaf.node").alias("leaf"), "rank", (F.col("top") - F.col("height")).alias("position"), "role", "text")
     )
 
 

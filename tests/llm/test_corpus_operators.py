@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickweave.llm import benchmark_leaks, bpe_automaton, language_evidence, length_histogram, near_duplicates, ngram_model, quality_bands, toxicity, web_archive
@@ -28,6 +29,7 @@ ODD = [
     (6, "é🙂 ### " * 20_000, "x", 1, "w"),
     (7, "one line\n" * 9 + "中文 text with <|endoftext|> inside", "x", 1, "w"),
 ]
+VOCABULARIES = tokenizer("piece_bpe_32k.model"), tokenizer("byte_bpe_multi_50k.tiktoken")
 SCHEMA = "doc_id bigint, text string, id string, n int, window string"
 
 
@@ -111,6 +113,9 @@ def test_branches_are_ranked_by_mean_score(spark):
     rows = [(1, "a", None, "u", "a", 0.0), (1, "b", "a", "a", "b", 1.0), (1, "c", "a", "a", "c", 3.0), (1, "d", "c", "u", "d", None), (1, "e", "d", "a", "e", 9.0), (2, "q", "gone", "u", "q", None)]
     got = branches(spark.createDataFrame(rows, schema), per_tree=2).orderBy("tree", "rank", "position").collect()
     assert [(r.tree, r["rank"], r.text) for r in got] == [(1, 1, "a"), (1, 1, "c"), (1, 1, "d"), (1, 1, "e"), (1, 2, "a"), (1, 2, "b"), (2, 1, "q")]
+    # A message stored twice counts once, and trees may use the same node names.
+    again = branches(spark.createDataFrame(rows + rows[:3] + [(3, *row[1:]) for row in rows[:5]], schema), per_tree=2).orderBy("tree", "rank", "position").collect()
+    assert [r for r in again if r.tree < 3] == got and [(r["rank"], r.text) for r in again if r.tree == 3] == [(r["rank"], r.text) for r in got if r.tree == 1]
     with pytest.raises(ValueError):
         branches(spark.createDataFrame([(1, "a", "b", "u", "", 0.0), (1, "b", "a", "u", "", 0.0)], schema))
     assert branches(spark.createDataFrame([], schema)).count() == 0
@@ -132,6 +137,20 @@ def test_surroundings_decide_short_texts(spark):
     assert language_evidence.identify_languages(none, likelihoods, ["xx", "yy"]).count() == 0
 
 
+def test_texts_in_other_languages_are_not_accepted(spark, data_dir):
+    documents, languages = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet"), ["de", "en", "es", "fr"]
+    likelihoods = language_evidence.learn_letter_groups(documents, languages)
+    nothing = ", ".join(f"string(null) {c}" for c in ("declared", "suffix", "domain", "host"))
+    # Made-up sentences in Russian, Chinese, Turkish, Polish and Italian.
+    other = ["Сегодня утром мы пошли в лес собирать грибы и ягоды", "今天早上我们去森林里采蘑菇和浆果", "Bu sabah mantar ve meyve toplamak için ormana gittik", "Dziś rano poszliśmy do lasu zbierać grzyby i jagody", "Questa mattina siamo andati nel bosco a raccogliere funghi e bacche"]
+    foreign = spark.createDataFrame(list(enumerate(other)), "id bigint, text string").selectExpr("id", "text", *nothing.split(", "))
+    assert language_evidence.identify_languages(foreign, likelihoods, languages).where("accepted").count() == 0
+    own = documents.where("text rlike '[a-z]'").selectExpr("doc_id id", "text", *nothing.split(", "))
+    got = {r.id: r for r in language_evidence.identify_languages(own, likelihoods, languages).collect()}
+    marked = [(r.doc_id, r.lang) for r in documents.where("text rlike '[a-z]' and lang in ('de', 'en', 'es', 'fr')").collect()]
+    assert np.mean([got[i].accepted and got[i].language == lang for i, lang in marked]) >= 0.99
+
+
 def plain_groups(rows, width=4, percent=80):
     sets, group = {}, {}
     for i, text in rows:
@@ -191,7 +210,7 @@ def test_large_groups_lose_no_link(spark):
 
 def test_quality_figures_match_a_plain_count(odd, empty):
     texts = {i: t or "" for i, t, *_ in ODD}
-    got = quality_bands.judge_quality(odd, tokenizer("piece_bpe_32k.model")).collect()
+    got = quality_bands.judge_quality(odd, *VOCABULARIES).collect()
     assert len(got) == len(ODD)
     for row in got:
         text = texts[row.doc_id]
@@ -207,7 +226,14 @@ def test_quality_figures_match_a_plain_count(odd, empty):
         expected = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), repeated, len(inside))
         assert tuple(row)[1:6] == expected
         assert row.base_failed == (len(words) < 10 or 100 * len(inside) > 20 * len(words))
-    assert quality_bands.judge_quality(empty, tokenizer("piece_bpe_32k.model")).count() == 0
+    assert quality_bands.judge_quality(empty, *VOCABULARIES).count() == 0
+
+
+def test_token_bands_tell_debris_from_prose(spark, data_dir):
+    documents, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    judged = quality_bands.judge_quality(documents, *VOCABULARIES).join(labels, "doc_id").where("not base_failed")
+    kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] >= 0.95 and kept[0] <= 0.2
 
 
 def test_leaks_are_found_with_other_values_if_these_correspond(spark, odd, empty):
@@ -232,6 +258,15 @@ def test_every_occurrence_of_a_question_is_judged_alone(spark):
     assert {(r.doc_id, r.item_id, r.kind) for r in got} == {(1, 1, "verbatim"), (2, 2, "verbatim"), (3, 2, "reparameterised")}
 
 
+def test_exact_copies_are_found_however_names_are_written(spark):
+    # Made-up questions and texts around them.
+    items = spark.createDataFrame([(1, "Anna likes green apples most"), (2, "Yesterday Anna and Ben met Carla near the station while Dora slept")], "item_id bigint, text string")
+    second = "yesterday Anna and Ben met Carla near the station while Dora slept"
+    told = ["we know that Anna likes green apples most of all", f"so {second.lower()} again", f"so {second.upper()} again", f"so {second.title()} again", "we know that Ben likes green pears most of all"]
+    got = benchmark_leaks.find_leaks(spark.createDataFrame(list(enumerate(told)), "doc_id bigint, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 2), (2, 2), (3, 2)}
+
+
 def test_questions_of_numbers_and_short_ones_are_found_word_by_word(spark):
     # Made-up questions.
     items = spark.createDataFrame([(1, "Add 12 15 18 21 24 27"), (2, "Define entropy briefly")], "item_id bigint, text string")
@@ -251,6 +286,16 @@ def test_totals_per_limit_match_truncated_lengths(odd):
         assert (r.documents_over, r["quantile"]) == (sum(n > r.context_limit for n in lengths), pytest.approx(np.mean([n <= r.context_limit for n in lengths])))
 
 
+def test_very_long_gaps_have_their_tokens_counted():
+    path = tokenizer("byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = file.read()
+    reference = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    gaps = [" " * 2_000_000, "a" + " " * 20_000 + "b", "a" + "\n \t" * 5_000, " " * 12_001 + "\u3000x" + "\n" * 10_000 + "\x1cy"]
+    for text in gaps:
+        assert length_histogram.count_tokens(text, ranks) == len(reference.encode(text, add_special_tokens=False).ids)
+
+
 def test_toxicity_is_learnt_for_unseen_texts(spark, odd, empty):
     random.seed(1)
     # Made-up words; one marks a text.
