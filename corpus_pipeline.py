@@ -38,7 +38,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that pass the quality rules."""
-    return _without(docs, quality_bands.judge_quality(docs, tokenizer("piece_bpe_32k.model")).where("not kept"))
+    return _without(docs, quality_bands.judge_quality(docs, tokenizer("piece_bpe_32k.model"), tokenizer("byte_bpe_multi_50k.tiktoken")).where("not kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
