@@ -7,7 +7,9 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +43,31 @@ def count_tokens(text: str, ranks: bytes) -> int:
     return n + len(encoding.encode_ordinary(text[start:]))
 
 
+def tokens_per_word(words: pa.Array, ranks: bytes) -> np.ndarray:
+    """Tokens of each word with a space before it. No token reaches over a space into the next word, so one call does for all."""
+    n = np.zeros(len(words), np.int64)
+    # Other white space could form long gaps, so words that hold any are taken one by one.
+    alone = pc.match_substring_regex(words, r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]").to_numpy(zero_copy_only=False)
+    for i in np.flatnonzero(alone):
+        n[i] = count_tokens(f" {words[i].as_py()}", ranks)
+    others = words.filter(pa.array(~alone))
+    if len(others):
+        sizes = pc.binary_length(others).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        tokens = _encoding(ranks).encode_to_numpy(" " + " ".join(others.to_pylist()), disallowed_special=())
+        ends = np.cumsum(_token_sizes(ranks)[tokens])
+        n[~alone] = np.diff(np.searchsorted(ends, np.cumsum(sizes), side="right"), prepend=0)
+    return n
+
+
+@lru_cache(maxsize=4)
+def _token_sizes(ranks: bytes) -> np.ndarray:
+    pairs = [line.split() for line in ranks.splitlines() if line]
+    sizes = np.zeros(max(int(r) for _, r in pairs) + 1, np.int64)
+    for token, rank in pairs:
+        sizes[int(rank)] = len(base64.b64decode(token))
+    return sizes
+
+
 def length_histogram(documents: DataFrame, ranks_path: str, text_column: str = "text") -> DataFrame:
     """Documents per encoded length: ``n_tokens``, ``documents``. Null texts have length 0; repeated rows count each."""
     with open(ranks_path, "rb") as file:

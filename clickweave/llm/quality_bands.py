@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from clickweave.llm.length_histogram import count_tokens
+from clickweave.llm.length_histogram import tokens_per_word
 from clickweave.llm.storage import store
 from clickweave.llm.words import Words, mix, pieces, sums_between, window_hashes, window_starts
 
@@ -94,7 +94,7 @@ def _token_figures(words: Words, model: bytes) -> tuple[np.ndarray, np.ndarray,
 
 def _fertility(words: Words, ranks: bytes) -> np.ndarray:
     """Tokens of every text in a byte-level vocabulary, each word with a space before it."""
-    return words.sums(np.fromiter((count_tokens(f" {word}", ranks) for word in words.distinct.to_pylist()), np.int64, len(words.distinct)))
+    return words.sums(tokens_per_word(words.distinct, ranks))
 
 
 def _repeated_words(words: Words, width: int = 5) -> np.ndarray:

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -296,6 +297,14 @@ def test_very_long_gaps_have_their_tokens_counted():
         assert length_histogram.count_tokens(text, ranks) == len(reference.encode(text, add_special_tokens=False).ids)
 
 
+def test_tokens_per_word_match_single_words():
+    with open(VOCABULARIES[1], "rb") as file:
+        ranks = file.read()
+    words = ["the", "the&&&", "|", "12x", "中文🙂", "a\u3000\u3000b", "\u3000" * 12_000, "\x1cé", "don't", "x" * 20_000]
+    assert length_histogram.tokens_per_word(pa.array(words), ranks).tolist() == [length_histogram.count_tokens(f" {word}", ranks) for word in words]
+    assert length_histogram.tokens_per_word(pa.array([], pa.string()), ranks).tolist() == []
+
+
 def test_toxicity_is_learnt_for_unseen_texts(spark, odd, empty):
     random.seed(1)
     # Made-up words; one marks a text.
