@@ -190,6 +190,8 @@ def judge_quality(
     measured = store(rows.mapInArrow(judge, f"id {kind}, {_FIGURES}").withColumn("language", F.coalesce("language", "script", F.lit(""))), "quality")
     quartiles = F.percentile_approx("wide_chars_per_token", [0.5, 0.75])
     usual = measured.where("not base_failed").groupBy("language").agg(quartiles.alias("usual"), F.percentile_approx("wide_tokens", 0.5).alias("usual_tokens"))
+    # Stored, so that the planner knows how small it is and need not gather a language in one task.
+    usual = store(usual, "bands")
     spread = F.greatest(F.col("usual")[1] - F.col("usual")[0], MIN_SPREAD * F.col("usual")[0])
     # Chance moves the mean of a shorter text further.
     chance = F.greatest(F.lit(1.0), F.sqrt(F.col("usual_tokens") / F.greatest("wide_tokens", F.lit(1))))
