@@ -216,7 +216,9 @@ def _links(texts: DataFrame, different: DataFrame, width: int, percent: int) ->
     found = store(_confirmed(store(pairs, "pairs"), sets, percent), "links")
     if found.isEmpty():
         return components
-    return store(linked_components(links.union(found), "a", "b"), "components")
+    if components is not None:  # each text with its component's first is the shortest form of the links so far
+        found = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
+    return store(linked_components(found, "a", "b"), "components")
 
 
 def _pairs(members: DataFrame, percent: int) -> DataFrame:
