@@ -16,22 +16,24 @@ from clickweave.operators.lineage import materialize
 from clickweave.operators.sequence import with_previous
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every ``high`` node has a single link, to a ``low`` node that is never a ``high`` one."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("links_down"), F.lit(0).alias("links_up"))
+    ends = ends.union(links.select("low", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("links_down").alias("down"), F.max("links_up").alias("up"))
+    return not ends.agg(F.max((F.col("down") > 1) | ((F.col("down") == 1) & (F.col("up") == 1)))).first()[0]
+
+
 def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest node it is linked with through any chain.
 
-    Alternates two steps until the links stop changing: every node hands its
-    larger neighbours to the smallest one, then its smaller neighbours. The
-    rounds grow with the logarithm of the number of nodes, not with the length
+    Alternates two steps until every component is a star around its smallest
+    node: every node hands its larger neighbours to the smallest one, then its
+    smaller neighbours. The rounds grow with the logarithm of the number of nodes, not with the length
     of the longest chain. Links with a null end, to itself or stated twice are fine.
     """
     links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where((F.col(a) != F.col(b)))
     links = materialize(links.distinct())
-    before = None
-    while True:
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
+    while not _only_stars(links):
         both = links.select(F.col("high").alias("node"), F.col("low").alias("next")).union(links.select("low", "high"))
         smallest = both.groupBy("node").agg(F.min("next").alias("smallest"))
         larger = (
