@@ -247,3 +247,21 @@ def checkout_attribution(serving_once: DataFrame, lookback_seconds: int = 7 * DA
         .groupBy("referrer_host")
         .agg(F.count(F.lit(1)).alias("checkouts"), F.count_distinct("user_id").alias("buyers"), rounded_sum("price").alias("revenue"))
     )
+
+
+def purchase_paths(serving_once: DataFrame) -> DataFrame:
+    """Sessions and revenue per path of pages that led to a session's first checkout.
+
+    A path joins the page of every event up to that checkout with `` > ``, by event
+    time and then event id; a page that directly repeats is written once. Events
+    after the purchase and sessions without one are dropped before paths are built,
+    so a task holds only the paths themselves. Revenue is null if no purchase has a price.
+    """
+    events = serving_once.select("session_id", F.struct("event_time", "event_id").alias("at"), "event_type", "page_url", "price")
+    purchases = events.where(F.col("event_type") == "checkout").groupBy("session_id").agg(F.min("at").alias("bought"), F.min_by("price", "at").alias("paid"))
+    steps = events.join(purchases, "session_id").where(F.col("at") <= F.col("bought"))
+    pages = F.transform(F.array_sort(F.collect_list(F.struct("at", "page_url"))), lambda step: step["page_url"])
+    visits = steps.groupBy("session_id").agg(pages.alias("pages"), F.first("paid").alias("paid"))
+    changes = F.filter("pages", lambda page, i: (i == 0) | (page != F.get("pages", i - 1)))
+    paths = visits.select(F.array_join(changes, " > ").alias("path"), "paid")
+    return paths.groupBy("path").agg(F.count(F.lit(1)).alias("sessions"), rounded_sum("paid").alias("revenue"))

@@ -68,3 +68,8 @@ def ingest_lag_stats(spark: SparkSession, root: str) -> DataFrame:
 def checkout_attribution(spark: SparkSession, root: str, lookback_seconds: int = 7 * 86_400) -> DataFrame:
     """Checkout revenue per referring host that last brought the buyer before the purchase."""
     return B.checkout_attribution(S.serving(spark, root, once=True), lookback_seconds)
+
+
+def purchase_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and revenue per sequence of pages up to a session's first checkout."""
+    return B.purchase_paths(S.serving(spark, root, once=True))

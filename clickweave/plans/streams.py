@@ -12,6 +12,7 @@ from clickweave.session import new_work_dir
 from clickweave.sources.stream import stored_topic_stream
 from clickweave.sources.tables import load_users
 from clickweave.streaming import funnel as FN
+from clickweave.streaming import search_links as SL
 from clickweave.streaming import stateful as ST
 
 
@@ -76,3 +77,10 @@ def stream_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     progress = FN.funnel_progress(stored_topic_stream(spark, root))
     ST.run_until_drained(progress, "update", FN.keep_funnel(f"{work}/out"), f"{work}/checkpoint")
     return FN.current_funnel(spark, f"{work}/out")
+
+
+def stream_search_to_cart(spark: SparkSession, root: str) -> DataFrame:
+    """Each cart addition on the stream with the search of the last half hour that led to it."""
+    work = new_work_dir(spark, "search-to-cart")
+    SL.follow_searches(stored_topic_stream(spark, root), work)
+    return SL.search_to_cart(spark, work)
