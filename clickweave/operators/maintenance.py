@@ -53,9 +53,11 @@ def compact_lakehouse(
     sizes = sizes.withColumn("_files", F.greatest(F.ceil(F.col("_rows") / F.lit(rows_per_file)), F.lit(1)))
     small = sizes.select(F.col("event_date").alias("_d"), F.col(TYPE_TEXT).alias("_t"), "_files")
     same = stored["event_date"].eqNullSafe(small["_d"]) & stored[TYPE_TEXT].eqNullSafe(small["_t"])
-    keyed = stored.join(small, same).drop("_d", "_t")
-    salt = F.pmod(F.xxhash64("event_id", "processed_at", "batch_id", "event_time", "user_id"), F.col("_files"))
-    spread = keyed.withColumn("_salt", salt).repartition("event_date", "event_type", "_salt").drop("_salt", "_files")
+    # A row's place in the stored files tells equal rows apart, such as a batch's unreadable messages.
+    placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    keyed = placed.join(small, same).drop("_d", "_t")
+    salt = F.pmod(F.col("_place"), F.col("_files"))
+    spread = keyed.withColumn("_salt", salt).repartition("event_date", "event_type", "_salt").drop("_salt", "_files", "_place")
     spread.write.mode("errorifexists").partitionBy("event_date", "event_type").parquet(target)
 
 

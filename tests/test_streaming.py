@@ -170,6 +170,22 @@ def test_compaction_keeps_rows_and_as_of_reads(spark, staged, tmp_path):
         assert MT.as_of_batch(merged, n).count() == MT.as_of_batch(before, n).count()
 
 
+def test_compaction_spreads_equal_rows(spark, tmp_path):
+    from clickweave.operators import maintenance as MT
+    from clickweave.sinks.lakehouse import read_stored
+
+    tables = I.IngestTables.under(str(tmp_path / "t"))
+    I.backfill(messages(spark, ["not json"] * 60), tables, lambda: users(spark, GOLDEN_USERS))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would join the small shares of this test again
+    spark.conf.set(merging, "false")
+    try:
+        MT.compact_lakehouse(spark, tables.lakehouse, str(tmp_path / "compacted"), rows_per_file=10)
+    finally:
+        spark.conf.set(merging, "true")
+    (part,) = MT.files_per_partition(read_stored(spark, str(tmp_path / "compacted"))).collect()
+    assert part.row_count == 60 and 1 < part.file_count <= 6
+
+
 def test_stream_equals_batch_for_any_file_split(spark, staged, tmp_path):
     folder, total, root = staged
     streamed = resume_ingest(spark, folder, root, str(tmp_path / "s"), max_files_per_trigger=3)
