@@ -115,6 +115,21 @@ def test_propensity_scores_are_probabilities(spark):
     assert len(segments) == 120 and {r.segment for r in segments} <= {0, 1, 2}
 
 
+@pytest.mark.parametrize("model", [MD.checkout_propensity])
+def test_models_read_the_events_once(spark, model):
+    rows = [(f"u{u}", f"s{u}-{d}", "checkout" if (u + d) % 3 else "page_view", T0 + dt.timedelta(days=d), 10.0) for u in range(40) for d in range(8)]
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(user):
+        reads.add(1)
+        return user
+
+    df = spark.createDataFrame(rows, "user_id string, session_id string, event_type string, event_time timestamp, price double")
+    model(df.withColumn("user_id", counted("user_id"))).collect()
+    assert reads.value == len(rows)
+
+
 def test_synthesized_messages_parse_back(spark):
     from pyspark.sql import functions as F
 
