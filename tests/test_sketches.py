@@ -115,7 +115,7 @@ def test_propensity_scores_are_probabilities(spark):
     assert len(segments) == 120 and {r.segment for r in segments} <= {0, 1, 2}
 
 
-@pytest.mark.parametrize("model", [MD.checkout_propensity])
+@pytest.mark.parametrize("model", [MD.checkout_propensity, MD.user_behavior_segments])
 def test_models_read_the_events_once(spark, model):
     rows = [(f"u{u}", f"s{u}-{d}", "checkout" if (u + d) % 3 else "page_view", T0 + dt.timedelta(days=d), 10.0) for u in range(40) for d in range(8)]
     reads = spark.sparkContext.accumulator(0)
