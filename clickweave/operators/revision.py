@@ -21,11 +21,16 @@ def fill_in_users(stored: DataFrame, users: DataFrame) -> DataFrame:
 
     Rows of users known at that time keep what was stored, even if the user has
     changed since. ``users.user_id`` must be unique; the result keeps the row
-    count, the columns and their types.
+    count, the columns and their types. Only the rows of unknown users are joined.
     """
+    return stored.where(~_unknown_user()).union(_unknown_filled(stored, users))
+
+
+def _unknown_filled(stored: DataFrame, users: DataFrame) -> DataFrame:
+    """The stored rows of unknown users, with the attributes of those who are known by now."""
     now = users.select("user_id", F.struct(*USER_ATTRIBUTES).alias("_now"))
-    joined = stored.join(now, "user_id", "left")
-    late = _unknown_user() & F.col("_now").isNotNull()
+    joined = stored.where(_unknown_user()).join(now, "user_id", "left")
+    late = F.col("_now").isNotNull()
     filled = {c: F.when(late, F.col(f"_now.{c}").cast(stored.schema[c].dataType)).otherwise(F.col(c)).alias(c) for c in USER_ATTRIBUTES}
     return joined.select(*[filled.get(c, F.col(c)) for c in stored.columns])
 
@@ -62,8 +67,10 @@ def revise_lakehouse(spark: SparkSession, view: str, users: DataFrame, path: str
     days, newest = _parts_to_revise(spark.table(view), users, "event_date")
     if days:
         condition = _among("event_date", days, newest)
-        revised = fill_in_users(spark.table(view).where(condition), users)
-        revised.hint("rebalance", "event_date", "event_type").write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
+        stored = spark.table(view).where(condition)
+        # Rows that do not change are read folder by folder and go back to the same folders, so only the others move.
+        filled = _unknown_filled(stored, users).hint("rebalance", "event_date", "event_type")
+        stored.where(~_unknown_user()).union(filled).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
         publish_replacement(spark, view, condition, path, LAKEHOUSE_DDL)
     return len(days)
 

@@ -14,7 +14,7 @@ from clickweave.operators.layout import row_group_ranges, time_range_scan
 from clickweave.plans.dimension import insert_missing_users
 from clickweave.plans.tables import revise_late_signups
 from clickweave.schemas import ENRICHED_COLUMNS
-from clickweave.sinks.lakehouse import from_stored, lakehouse_append, read_stored
+from clickweave.sinks.lakehouse import from_stored, lakehouse_append, read_stored, stored_schema
 from clickweave.sinks.named import append_to_table, ensure_events_table, read_named
 from clickweave.sinks.serving import read_serving, serving_append_batch, serving_sorted_write
 from clickweave.sinks.versions import publish_first_version
@@ -73,6 +73,17 @@ def test_late_users_are_filled_in_and_other_rows_stay(spark, tmp_path):
     assert spark.table(lake_view).count() == len(values) + 1
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_rows_of_unknown_users_are_joined_again(spark):
+    people = users(spark, GOLDEN_USERS)
+    stored = spark.range(2).select(*[F.when(F.rand() < 0.5, F.lit(None)).cast(f.dataType).alias(f.name) for f in stored_schema()])
+    plan = _plan(R.fill_in_users(stored, people))
+    assert "isnull(username" in plan.split("Join LeftOuter")[1]
+
+
 def test_a_range_scan_skips_only_parts_without_rows_of_the_range(spark, tmp_path):
     path = str(tmp_path / "serving")
     values = [event_json(f"e{i}", f"usr_{i % 7}", "click", f"2026-01-{1 + i % 9:02d}T{i % 24:02d}:00:00Z") for i in range(400)]
