@@ -25,6 +25,14 @@ from clickweave.sinks.serving import read_serving
 QUARANTINE_DDL = "partition int, offset bigint, reason string, value string"
 
 
+def laid_out(staying: DataFrame, partitions: list[str], order: list[str]) -> DataFrame:
+    """Rows as they go back to the table's folders.
+
+    Without an order they need not move between tasks: they lie folder by folder, as they were read.
+    """
+    return staying.repartitionByRange(*partitions, *order).sortWithinPartitions(*partitions, *order) if order else staying
+
+
 def erase_rows(spark: SparkSession, read: Callable[[], DataFrame], path: str, doomed: Column, partitions: list[str], order: list[str]) -> int:
     """Erase the rows of a stored table for which ``doomed`` is true; returns how many there were.
 
@@ -43,10 +51,7 @@ def erase_rows(spark: SparkSession, read: Callable[[], DataFrame], path: str, do
     if not partitions:
         staying.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
         return count
-    if order:
-        staying = staying.repartitionByRange(*partitions, *order).sortWithinPartitions(*partitions, *order)
-    else:
-        staying = staying.hint("rebalance", *partitions[:-1])
+    staying = laid_out(staying, partitions, order)
     staying.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
     # A partition of which nothing stays has kept its old files.
     spark.catalog.refreshByPath(path)

@@ -84,6 +84,12 @@ def test_only_rows_of_unknown_users_are_joined_again(spark):
     assert "isnull(username" in plan.split("Join LeftOuter")[1]
 
 
+def test_unsorted_rows_that_stay_do_not_move_between_tasks(spark):
+    rows = spark.range(10).select("id", F.col("id").alias("batch_id"))
+    assert "Repartition" not in _plan(erasure.laid_out(rows, ["batch_id"], [])) and "Rebalance" not in _plan(erasure.laid_out(rows, ["batch_id"], []))
+    assert "Repartition" in _plan(erasure.laid_out(rows, ["batch_id"], ["id"]))
+
+
 def test_a_range_scan_skips_only_parts_without_rows_of_the_range(spark, tmp_path):
     path = str(tmp_path / "serving")
     values = [event_json(f"e{i}", f"usr_{i % 7}", "click", f"2026-01-{1 + i % 9:02d}T{i % 24:02d}:00:00Z") for i in range(400)]
