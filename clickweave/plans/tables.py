@@ -201,7 +201,7 @@ def scan_lakehouse(
 
 
 def _ingest_daily(spark: SparkSession, root: str, name: str, extra_from: int | None = None):
-    """Replay the topic one broker day per batch into fresh tables."""
+    """Replay the topic into fresh tables, one batch per broker day."""
     _, tables = _tables(spark, name)
     messages = _messages(spark, root)
     plain = I.BatchWriter(_users(spark, root), [I.lakehouse_sink(tables), I.serving_sink(tables)])
@@ -211,9 +211,9 @@ def _ingest_daily(spark: SparkSession, root: str, name: str, extra_from: int | N
     wide = I.BatchWriter(
         _users(spark, root), [I.lakehouse_sink(tables, ("user_agent",)), I.serving_sink(tables)], extra=("user_agent",)
     )
-    for batch_id, day in enumerate(I.broker_days(messages)):
-        writer = plain if batch_id < extra_from else wide
-        writer(messages.where(I.broker_day_filter(day)), batch_id)
+    numbered = I.with_day_batches(messages, I.broker_days(messages))
+    plain.write_batches(numbered.where(F.col(I.BATCH_COLUMN) < extra_from))
+    wide.write_batches(numbered.where(F.col(I.BATCH_COLUMN) >= extra_from))
     return tables
 
 

@@ -14,7 +14,7 @@ return that text as ``event_type``. Directory values are used for pruning only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,7 +54,7 @@ def enriched_schema(with_batch: bool = False) -> T.StructType:
     return T.StructType(fields)
 
 
-def to_stored(enriched: DataFrame, batch_id: int, extra: tuple[str, ...] = ()) -> DataFrame:
+def to_stored(enriched: DataFrame, batch_id: int | Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """Enriched rows in stored form: exact type text, event day and batch id columns."""
     return enriched.select(
         *[F.col(c).alias(TYPE_TEXT) if c == "event_type" else F.col(c) for c in ENRICHED_COLUMNS],
@@ -65,8 +65,8 @@ def to_stored(enriched: DataFrame, batch_id: int, extra: tuple[str, ...] = ()) -
     )
 
 
-def lakehouse_append(enriched: DataFrame, path: str, batch_id: int = 0, extra: tuple[str, ...] = ()) -> None:
-    """Write one batch of enriched rows; rewriting the same batch id replaces it.
+def lakehouse_append(enriched: DataFrame, path: str, batch_id: int | Column = 0, extra: tuple[str, ...] = ()) -> None:
+    """Write one batch of enriched rows, or several if a column tells their batch ids; rewriting the same batch id replaces it.
 
     The rebalance hint lets adaptive execution split a dominant (day, type)
     partition over several tasks and merge small ones, so file sizes follow

@@ -9,7 +9,7 @@ makes a replayed batch replace its own files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,15 +30,17 @@ def serving_schema(with_batch: bool = False) -> T.StructType:
     return T.StructType(fields)
 
 
-def sorted_for_serving(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def sorted_for_serving(rows: DataFrame, partitions: int | None = None, within: tuple[str, ...] = ()) -> DataFrame:
     """Range-partition on the sort key and sort each partition.
 
     Without an explicit count the range partitions start at the session's
     shuffle width and adaptive execution merges neighbouring ones up to the
-    advisory partition size, so file sizes follow the data volume.
+    advisory partition size, so file sizes follow the data volume. ``within``
+    names columns that come before the sort key, such as the batch id.
     """
-    ranged = rows.repartitionByRange(partitions, *SERVING_SORT_KEY) if partitions else rows.repartitionByRange(*SERVING_SORT_KEY)
-    return ranged.sortWithinPartitions(*SERVING_SORT_KEY)
+    key = [*within, *SERVING_SORT_KEY]
+    ranged = rows.repartitionByRange(partitions, *key) if partitions else rows.repartitionByRange(*key)
+    return ranged.sortWithinPartitions(*key)
 
 
 def serving_sorted_write(accepted: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -46,11 +48,12 @@ def serving_sorted_write(accepted: DataFrame, path: str, partitions: int | None
     sorted_for_serving(accepted.select(*ENRICHED_COLUMNS), partitions).write.mode("overwrite").parquet(path)
 
 
-def serving_append_batch(accepted: DataFrame, path: str, batch_id: int, partitions: int | None = None) -> None:
-    """Write one batch of serving rows under its batch id, replacing an earlier write of it."""
-    rows = accepted.select(*ENRICHED_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def serving_append_batch(accepted: DataFrame, path: str, batch_id: int | Column, partitions: int | None = None) -> None:
+    """Write serving rows under their batch id, one for all or a column, replacing an earlier write of it."""
+    rows = accepted.select(*ENRICHED_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+    within = () if isinstance(batch_id, int) else ("batch_id",)
     (
-        sorted_for_serving(rows, partitions)
+        sorted_for_serving(rows, partitions, within)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -63,11 +66,10 @@ def read_serving(spark: SparkSession, path: str, with_batch: bool = False) -> Da
     return df if with_batch else df.select(*ENRICHED_COLUMNS)
 
 
-def rejects_append_batch(rejected: DataFrame, path: str, batch_id: int) -> None:
+def rejects_append_batch(rejected: DataFrame, path: str, batch_id: int | Column) -> None:
     """Keep rows the serving table cannot hold apart, under their batch id."""
     (
-        rejected.select(*ENRICHED_COLUMNS)
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rejected.select(*ENRICHED_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.timestamps import utc_date
@@ -54,11 +54,13 @@ class IngestTables:
         return cls(f"{root}/lakehouse", f"{root}/serving", f"{root}/rejects")
 
 
-Sink = Callable[[DataFrame, int], None]
+# A sink gets the enriched rows and their batch id, or a column of the rows that holds it.
+Sink = Callable[[DataFrame, int | Column], None]
+BATCH_COLUMN = "batch_id"
 
 
 def lakehouse_sink(tables: IngestTables, extra: tuple[str, ...] = ()) -> Sink:
-    def write(enriched: DataFrame, batch_id: int) -> None:
+    def write(enriched: DataFrame, batch_id: int | Column) -> None:
         lakehouse_append(enriched, tables.lakehouse, batch_id, extra)
 
     write.__name__ = "lakehouse"
@@ -66,8 +68,8 @@ def lakehouse_sink(tables: IngestTables, extra: tuple[str, ...] = ()) -> Sink:
 
 
 def serving_sink(tables: IngestTables) -> Sink:
-    def write(enriched: DataFrame, batch_id: int) -> None:
-        accepted, rejected = conform_serving(enriched)
+    def write(enriched: DataFrame, batch_id: int | Column) -> None:
+        accepted, rejected = conform_serving(enriched, carry=() if isinstance(batch_id, int) else (BATCH_COLUMN,))
         serving_append_batch(accepted, tables.serving, batch_id)
         rejects_append_batch(rejected, tables.rejects, batch_id)
 
@@ -93,6 +95,8 @@ class BatchWriter:
     ``'continue'`` only reports the failures and lets the batch count as done.
     ``keep`` names message columns (such as partition and offset) and
     ``extra`` names parsed fields; both are kept after the 18 enriched columns.
+    Messages that carry their own ``batch_id`` column are written as several
+    batches at once with ``write_batches``.
     """
 
     load_users: Callable[[], DataFrame]
@@ -103,26 +107,34 @@ class BatchWriter:
     batch_ids: Callable[[int], int] = field(default=lambda b: b)
     failures: list[str] = field(default_factory=list)
 
-    def enrich(self, messages: DataFrame, processed_at: dt.datetime) -> DataFrame:
-        events = parse_events(spread_small_scan(messages), keep=self.keep)
-        return enrich_events(events, self.load_users(), processed_at=processed_at, carry=self.keep + self.extra)
+    def enrich(self, messages: DataFrame, processed_at: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+        kept = self.keep + keep
+        events = parse_events(spread_small_scan(messages), keep=kept)
+        return enrich_events(events, self.load_users(), processed_at=processed_at, carry=kept + self.extra)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        self._write(messages, self.batch_ids(batch_id), f"batch {batch_id}")
+
+    def write_batches(self, messages: DataFrame) -> None:
+        """Write every batch that the messages' ``batch_id`` column names, in one pass over the messages."""
+        self._write(messages, F.col(BATCH_COLUMN), "batches", keep=(BATCH_COLUMN,))
+
+    def _write(self, messages: DataFrame, batch_id: int | Column, label: str, keep: tuple[str, ...] = ()) -> None:
         if messages.isEmpty():
             return
         processed_at = dt.datetime.now(dt.timezone.utc)
-        enriched = self.enrich(messages, processed_at).persist(StorageLevel.MEMORY_AND_DISK)
+        enriched = self.enrich(messages, processed_at, keep).persist(StorageLevel.MEMORY_AND_DISK)
         errors = []
         try:
             for sink in self.sinks:
                 try:
-                    sink(enriched, self.batch_ids(batch_id))
+                    sink(enriched, batch_id)
                 except Exception as err:  # every sink is attempted before the batch fails
                     errors.append(f"{getattr(sink, '__name__', sink)}: {err}")
         finally:
             enriched.unpersist()
         if errors:
-            self.failures.extend(f"batch {batch_id}: {e}" for e in errors)
+            self.failures.extend(f"{label}: {e}" for e in errors)
             if self.on_error == "raise":
                 raise BatchWriteError("; ".join(errors))
 
@@ -223,16 +235,26 @@ def ingest_by_broker_day(
     """Replay the topic as one batch per UTC broker day, numbered from 0 for the first day.
 
     ``before_batch(batch_id, day)`` runs before each batch, for example to
-    apply the sign-ups that arrived before that day.
+    apply the sign-ups that arrived before that day. Without it no batch waits
+    for another, and one pass writes them all: a stored day lies in few files,
+    so a pass per day would leave most tasks without messages.
     """
     days = broker_days(messages)
+    if before_batch is None:
+        writer.write_batches(with_day_batches(messages, days))
+        return days
     for batch_id, day in enumerate(days):
-        if before_batch is not None:
-            before_batch(batch_id, day)
+        before_batch(batch_id, day)
         writer(messages.where(broker_day_filter(day)), batch_id)
     return days
 
 
+def with_day_batches(messages: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Messages with a ``batch_id`` column: the place of their broker day in ``days``, from 0."""
+    place = F.array_position(F.array(*[F.lit(day) for day in days]), utc_date("timestamp")) if days else F.lit(1)
+    return messages.withColumn(BATCH_COLUMN, (place - 1).cast("bigint"))
+
+
 def broker_day_filter(day: dt.date):
     """Messages whose broker time falls on ``day`` (UTC), as a range Parquet statistics can skip on."""
     start = dt.datetime.combine(day, dt.time())

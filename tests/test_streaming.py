@@ -186,6 +186,32 @@ def test_compaction_spreads_equal_rows(spark, tmp_path):
     assert part.row_count == 60 and 1 < part.file_count <= 6
 
 
+def test_all_daily_batches_are_written_in_one_pass(spark, staged, tmp_path):
+    folder, total, _ = staged
+    topic = spark.read.parquet(folder)
+    passes = {"together": 0, "apart": 0}
+
+    def replay(name, before_batch):
+        def counted(enriched, batch_id):
+            passes[name] += 1
+
+        tables = I.IngestTables.under(str(tmp_path / name))
+        writer = I.BatchWriter(lambda: users(spark, GOLDEN_USERS), [I.lakehouse_sink(tables), I.serving_sink(tables), counted])
+        assert len(I.ingest_by_broker_day(topic, writer, before_batch)) == 4
+        stored = I.read_lakehouse(spark, tables, with_batch=True), I.read_serving_table(spark, tables, with_batch=True)
+        return tables, [sorted(map(tuple, rows.drop("processed_at").collect()), key=str) for rows in stored]
+
+    tables, together = replay("together", None)
+    _, apart = replay("apart", lambda batch_id, day: None)
+    assert together == apart and len(together[0]) == total
+    assert passes == {"together": 1, "apart": 4}
+    by_file = {}
+    served = I.read_serving_table(spark, tables).select("event_time", "event_type", "user_id", F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
+    for r in served.orderBy("f", "i").collect():
+        by_file.setdefault(r.f, []).append((r.event_time, r.event_type, r.user_id))
+    assert all(keys == sorted(keys) for keys in by_file.values())
+
+
 def test_stream_equals_batch_for_any_file_split(spark, staged, tmp_path):
     folder, total, root = staged
     streamed = resume_ingest(spark, folder, root, str(tmp_path / "s"), max_files_per_trigger=3)
