@@ -49,18 +49,24 @@ def compact_lakehouse(
     stored = read_stored(spark, source)
     if up_to_batch is not None:
         stored = as_of_batch(stored, up_to_batch)
-    sizes = stored.groupBy("event_date", TYPE_TEXT).agg(F.count(F.lit(1)).alias("_rows"))
-    sizes = sizes.withColumn("_files", F.greatest(F.ceil(F.col("_rows") / F.lit(rows_per_file)), F.lit(1)))
-    small = sizes.select(F.col("event_date").alias("_d"), F.col(TYPE_TEXT).alias("_t"), "_files")
-    same = stored["event_date"].eqNullSafe(small["_d"]) & stored[TYPE_TEXT].eqNullSafe(small["_t"])
     # A row's place in the stored files tells equal rows apart, such as a batch's unreadable messages.
     placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    keyed = placed.join(small, same).drop("_d", "_t")
     salt = F.pmod(F.col("_place"), F.col("_files"))
-    spread = keyed.withColumn("_salt", salt).repartition("event_date", "event_type", "_salt").drop("_salt", "_files", "_place")
+    spread = with_file_counts(placed, rows_per_file).withColumn("_salt", salt).repartition("event_date", "event_type", "_salt").drop("_salt", "_files", "_place")
     spread.write.mode("errorifexists").partitionBy("event_date", "event_type").parquet(target)
 
 
+def with_file_counts(stored: DataFrame, rows_per_file: int) -> DataFrame:
+    """Stored rows with ``_files``, the number of files that their (day, type) partition needs.
+
+    There is one count per partition, so the counts go to every task and the rows stay where they are.
+    """
+    files = F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)), F.lit(1)).alias("_files")
+    sizes = stored.groupBy(F.col("event_date").alias("_d"), F.col(TYPE_TEXT).alias("_t")).agg(files)
+    same = stored["event_date"].eqNullSafe(sizes["_d"]) & stored[TYPE_TEXT].eqNullSafe(sizes["_t"])
+    return stored.join(F.broadcast(sizes), same).drop("_d", "_t")
+
+
 def as_of_batch(stored: DataFrame, batch_id: int) -> DataFrame:
     """Rows stored by batches 0 to ``batch_id`` (the table is append-only by batch)."""
     return stored.where(F.col("batch_id") <= F.lit(batch_id))

@@ -186,6 +186,23 @@ def test_compaction_spreads_equal_rows(spark, tmp_path):
     assert part.row_count == 60 and 1 < part.file_count <= 6
 
 
+def test_compaction_moves_stored_rows_once(spark, staged, tmp_path):
+    from clickweave.operators import maintenance as MT
+    from clickweave.sinks.lakehouse import read_stored
+
+    folder, total, root = staged
+    tables = I.IngestTables.under(str(tmp_path / "t"))
+    I.backfill(spark.read.parquet(folder), tables, lambda: users(spark, GOLDEN_USERS))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"  # a stored table is far larger than this test's
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        counted = MT.with_file_counts(read_stored(spark, tables.lakehouse), rows_per_file=10)
+        assert "BroadcastHashJoin" in counted._jdf.queryExecution().executedPlan().toString() and counted.count() == total
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_all_daily_batches_are_written_in_one_pass(spark, staged, tmp_path):
     folder, total, _ = staged
     topic = spark.read.parquet(folder)
