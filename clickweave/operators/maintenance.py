@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.schemas import ENRICHED_COLUMNS
+from clickweave.schemas import ENRICHED_COLUMNS, STORED_COMPRESSION
 from clickweave.sinks.lakehouse import TYPE_TEXT, read_stored
 from clickweave.sinks.serving import read_serving, sorted_for_serving
 
@@ -31,7 +31,7 @@ def compact_serving(spark: SparkSession, source: str, target: str, rows_per_file
     """
     rows = read_serving(spark, source)
     n = max(1, math.ceil(rows.count() / rows_per_file))
-    sorted_for_serving(rows.select(*ENRICHED_COLUMNS), n).write.mode("errorifexists").parquet(target)
+    sorted_for_serving(rows.select(*ENRICHED_COLUMNS), n).write.mode("errorifexists").parquet(target, compression=STORED_COMPRESSION)
     return n
 
 
@@ -53,7 +53,7 @@ def compact_lakehouse(
     placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     salt = F.pmod(F.col("_place"), F.col("_files"))
     spread = with_file_counts(placed, rows_per_file).withColumn("_salt", salt).repartition("event_date", "event_type", "_salt").drop("_salt", "_files", "_place")
-    spread.write.mode("errorifexists").partitionBy("event_date", "event_type").parquet(target)
+    spread.write.mode("errorifexists").partitionBy("event_date", "event_type").parquet(target, compression=STORED_COMPRESSION)
 
 
 def with_file_counts(stored: DataFrame, rows_per_file: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators.events import conform_serving
-from clickweave.schemas import ENRICHED_COLUMNS, SERVING_SORT_KEY
+from clickweave.schemas import ENRICHED_COLUMNS, SERVING_SORT_KEY, STORED_COMPRESSION
 from clickweave.sinks.lakehouse import from_stored, read_stored
 from clickweave.sinks.parts import empty_folders, folders_of
 from clickweave.sinks.serving import read_serving
@@ -52,7 +52,7 @@ def resync_serving(spark: SparkSession, lakehouse: str, serving: str) -> DataFra
         order = ["batch_id", *SERVING_SORT_KEY]
         rows = conforming.where(F.col("batch_id").isin(damaged)).select(*ENRICHED_COLUMNS, "batch_id")
         sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        sorted_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(serving)
+        sorted_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(serving, compression=STORED_COMPRESSION)
     if unwanted:
         empty_folders(spark, folders_of(read_serving(spark, serving, with_batch=True).where(F.col("batch_id").isin(unwanted))))
     spark.catalog.refreshByPath(serving)

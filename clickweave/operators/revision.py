@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.schemas import SERVING_SORT_KEY, USER_ATTRIBUTES
+from clickweave.schemas import SERVING_SORT_KEY, STORED_COMPRESSION, USER_ATTRIBUTES
 from clickweave.sinks.lakehouse import PARTITION_COLUMNS, stored_schema
 from clickweave.sinks.serving import serving_schema
 from clickweave.sinks.versions import publish_replacement
@@ -70,7 +70,7 @@ def revise_lakehouse(spark: SparkSession, view: str, users: DataFrame, path: str
         stored = spark.table(view).where(condition)
         # Rows that do not change are read folder by folder and go back to the same folders, so only the others move.
         filled = _unknown_filled(stored, users).hint("rebalance", "event_date", "event_type")
-        stored.where(~_unknown_user()).union(filled).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
+        stored.where(~_unknown_user()).union(filled).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path, compression=STORED_COMPRESSION)
         publish_replacement(spark, view, condition, path, LAKEHOUSE_DDL)
     return len(days)
 
@@ -82,6 +82,6 @@ def revise_serving(spark: SparkSession, view: str, users: DataFrame, path: str)
         condition = _among("batch_id", batches, newest)
         revised = fill_in_users(spark.table(view).where(condition), users)
         order = ["batch_id", *SERVING_SORT_KEY]
-        revised.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").partitionBy("batch_id").parquet(path)
+        revised.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").partitionBy("batch_id").parquet(path, compression=STORED_COMPRESSION)
         publish_replacement(spark, view, condition, path, SERVING_DDL)
     return len(batches)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickweave.functions.timestamps import utc_date
-from clickweave.schemas import ENRICHED_COLUMNS
+from clickweave.schemas import ENRICHED_COLUMNS, STORED_COMPRESSION
 
 TYPE_TEXT = "event_type_text"
 PARTITION_COLUMNS = ["event_date", "event_type", "batch_id"]
@@ -77,7 +77,7 @@ def lakehouse_append(enriched: DataFrame, path: str, batch_id: int | Column = 0,
         stored.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
+        .parquet(path, compression=STORED_COMPRESSION)
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickweave.schemas import ENRICHED_COLUMNS, SERVING_SORT_KEY
+from clickweave.schemas import ENRICHED_COLUMNS, SERVING_SORT_KEY, STORED_COMPRESSION
 
 SERVING_TYPES = {
     "is_premium": T.ByteType(),
@@ -45,7 +45,7 @@ def sorted_for_serving(rows: DataFrame, partitions: int | None = None, within: t
 
 def serving_sorted_write(accepted: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write serving rows once to ``path``, sorted and range-partitioned on the sort key."""
-    sorted_for_serving(accepted.select(*ENRICHED_COLUMNS), partitions).write.mode("overwrite").parquet(path)
+    sorted_for_serving(accepted.select(*ENRICHED_COLUMNS), partitions).write.mode("overwrite").parquet(path, compression=STORED_COMPRESSION)
 
 
 def serving_append_batch(accepted: DataFrame, path: str, batch_id: int | Column, partitions: int | None = None) -> None:
@@ -57,7 +57,7 @@ def serving_append_batch(accepted: DataFrame, path: str, batch_id: int | Column,
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
-        .parquet(path)
+        .parquet(path, compression=STORED_COMPRESSION)
     )
 
 
@@ -73,5 +73,5 @@ def rejects_append_batch(rejected: DataFrame, path: str, batch_id: int | Column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
-        .parquet(path)
+        .parquet(path, compression=STORED_COMPRESSION)
     )

@@ -3,16 +3,20 @@
 import contextlib
 import datetime as dt
 import io
+import random
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from clickweave.operators.events import conform_serving, enrich_events, parse_events
 from clickweave.plans import serving as S
 from clickweave.plans.tables import scan_lakehouse
 from clickweave.sinks.lakehouse import lakehouse_append
-from clickweave.sinks.serving import read_serving, serving_sorted_write
+from clickweave.sinks.serving import read_serving, rejects_append_batch, serving_append_batch, serving_sorted_write
 from clickweave.schemas import SERVING_SORT_KEY
+from tests.builders import GOLDEN_USERS, event_json, golden_messages, messages, users
 
 
 def test_serving_files_are_sorted_and_disjoint(spark, data_dir, tmp_path):
@@ -80,3 +84,26 @@ def test_core_reports_run_without_python(spark, data_dir):
         plan = _plan(JOBS[name](spark, root))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
     assert "ArrowEvalPython" in _plan(JOBS["search_term_counts"](spark, root))
+
+
+def test_event_tables_store_random_ids_compactly(spark, tmp_path):
+    # Made-up events, each with a random id; every other one lacks a user and is rejected.
+    draw = random.Random(7)
+    values = [event_json(str(uuid.UUID(int=draw.getrandbits(128))), None if i % 2 else "u1", "page_view", "2026-03-02T10:00:00Z") for i in range(4000)]
+    enriched = enrich_events(parse_events(messages(spark, values), keep=()), users(spark, GOLDEN_USERS))
+    accepted, rejected = conform_serving(enriched)
+    lakehouse_append(enriched, str(tmp_path / "lakehouse"))
+    serving_append_batch(accepted, str(tmp_path / "serving"), 0)
+    rejects_append_batch(rejected, str(tmp_path / "rejects"), 0)
+    for table, rows in (("lakehouse", 4000), ("serving", 2000), ("rejects", 2000)):
+        groups = [g for f in (tmp_path / table).rglob("*.parquet") for m in [pq.ParquetFile(f).metadata] for g in map(m.row_group, range(m.num_row_groups))]
+        ids = [c for g in groups for c in map(g.column, range(g.num_columns)) if c.path_in_schema == "event_id"]
+        assert sum(c.num_values for c in ids) == rows
+        # An id's text has 36 characters and 16 random bytes.
+        assert sum(c.total_compressed_size for c in ids) < 28 * rows
+
+
+def test_the_user_join_moves_typed_times_instead_of_their_text(spark):
+    enriched = enrich_events(parse_events(golden_messages(spark), keep=()), users(spark, GOLDEN_USERS))
+    plan = enriched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("AS event_time#")
